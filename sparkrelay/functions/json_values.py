@@ -37,9 +37,25 @@ def kind(doc: Column, path: str = "$") -> Column:
     return F.try_element_at(table, head)
 
 
-def kinds(doc: Column, names) -> Column:
-    """Struct of the kind of the document (`_root`) and of each named top-level field."""
-    return F.struct(kind(doc).alias("_root"), *[kind(doc, field_path(n)).alias(n) for n in names])
+ROOT = "\u0000root"
+
+
+def kinds(doc: Column, names=()) -> Column:
+    """Map from every top-level field name to its JSON kind, plus the document's own kind.
+
+    Computed once per row from the parsed VARIANT; a map (unlike a struct) is
+    not re-expanded into each consumer by the optimizer, which keeps generated
+    code small. Look entries up with `kind_of`.
+    """
+    fields = F.try_variant_get(doc, "$", "map<string,variant>")
+    field_kinds = F.transform_values(fields, lambda _, v: kind(v))
+    root = F.create_map(F.lit(ROOT), kind(doc))
+    return F.when(fields.isNull(), root).otherwise(F.map_concat(root, field_kinds))
+
+
+def kind_of(k: Column, name: str) -> Column:
+    """Kind of a top-level field from a `kinds` map (null when absent)."""
+    return F.try_element_at(k, F.lit(ROOT if name == "_root" else name))
 
 
 def field_path(name: str) -> str:
@@ -110,12 +126,13 @@ def schema_check(k: Column, schema: Mapping) -> Column:
     """
     cond = F.lit(True)
     if "type" in schema:
-        cond = cond & _type_check(k["_root"], schema["type"])
+        cond = cond & _type_check(kind_of(k, "_root"), schema["type"])
     for name in schema.get("required", []):
-        cond = cond & k[name].isNotNull()
+        cond = cond & kind_of(k, name).isNotNull()
     for name, prop in schema.get("properties", {}).items():
         if "type" in prop:
-            cond = cond & (k[name].isNull() | _type_check(k[name], prop["type"]))
+            kn = kind_of(k, name)
+            cond = cond & (kn.isNull() | _type_check(kn, prop["type"]))
     return F.coalesce(cond, F.lit(False))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json_values as jv
+from ..functions.columns import materialize
 from .topn import top_n_per_key
 
 
@@ -21,15 +22,15 @@ def project_kv(rows: DataFrame, text_col: str, message_key: Column, key_field: s
     """kv_key from the record's `redis_key` (else the message key); kv_value from `value`
     when it is text, else sorted-key compact JSON of every field but the key field.
     Rows with no key are skipped."""
-    doc = jv.parse(F.col(text_col))
-    k = jv.kinds(doc, [key_field, value_field])
-    key = F.when(k[key_field] == "string", F.variant_get(doc, jv.field_path(key_field), "string")).otherwise(message_key)
+    rows = materialize(materialize(rows, _doc=jv.parse(F.col(text_col))), _k=jv.kinds(F.col("_doc")))
+    doc, k = F.col("_doc"), F.col("_k")
+    key = F.when(jv.kind_of(k, key_field) == "string", F.variant_get(doc, jv.field_path(key_field), "string")).otherwise(message_key)
     fields = F.from_json(F.col(text_col), "map<string,variant>")
     rest = F.map_filter(fields, lambda name, _: name != F.lit(key_field))
     as_json = F.to_json(F.expr("to_variant_object(_kv_rest)"))
-    value = F.when(k[value_field] == "string", F.variant_get(doc, jv.field_path(value_field), "string")).otherwise(as_json)
+    value = F.when(jv.kind_of(k, value_field) == "string", F.variant_get(doc, jv.field_path(value_field), "string")).otherwise(as_json)
     out = rows.withColumns({"kv_key": key, "_kv_rest": rest}).filter(F.col("kv_key").isNotNull())
-    return out.withColumn("kv_value", value).drop("_kv_rest")
+    return out.withColumn("kv_value", value).drop("_kv_rest", "_doc", "_k")
 
 
 def last_write_wins(writes: DataFrame, key: str, values: Sequence[str], order: Sequence[str]) -> DataFrame:

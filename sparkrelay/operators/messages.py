@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ..functions import codecs
+from ..functions.columns import materialize
 from ..functions import frames as fr
 from ..functions import json_values as jv
 from ..sources.registry import Registry
+from ..streaming.workspace import ship_package
 
 ERROR_TOMBSTONE = "TombstoneRecord"
 ERROR_FRAME = "DeserializationError"
@@ -43,7 +45,9 @@ def decode_json_messages(records: DataFrame, registry: Registry, subject: str,
         "schema_id": fr.frame_schema_id(value),
         "_framed": fr.framed(value),
         "_text": fr.utf8_text(fr.frame_body(value)),
-    }).withColumn("doc", jv.parse(F.col("_text"))).withColumn("kinds", jv.kinds(F.col("doc"), names))
+    })
+    df = materialize(df, doc=jv.parse(F.col("_text")))
+    df = materialize(df, kinds=jv.kinds(F.col("doc"), names))
     known = F.col("schema_id").isin(ids) if ids else F.lit(False)
     if reader_schema is not None:
         valid = jv.schema_check(F.col("kinds"), reader_schema)
@@ -55,7 +59,7 @@ def decode_json_messages(records: DataFrame, registry: Registry, subject: str,
         (~known, ERROR_SCHEMA, f"schema id is not a JSON schema of {subject}"),
         (F.col("_text").isNull(), ERROR_FRAME, "payload is not valid utf-8"),
         (F.col("doc").isNull(), ERROR_FRAME, "invalid JSON payload"),
-        (F.col("kinds._root") != "object", ERROR_FRAME, "payload is not a JSON object"),
+        (jv.kind_of(F.col("kinds"), "_root") != "object", ERROR_FRAME, "payload is not a JSON object"),
         (~valid, ERROR_VALIDATION, "payload failed schema validation"),
     ]))
     return df.withColumns({
@@ -114,6 +118,7 @@ def decode_avro_messages(records: DataFrame, registry: Registry, subject: str, r
     resolved to the reader schema (missing reader fields take their defaults).
     Adds the reader's fields, `schema_id`, `ok`, `error_type` and `error_message`.
     """
+    ship_package(records.sparkSession)
     reader = codecs.avro_parse(reader_text)
     writers = {i: codecs.avro_parse(t) for i, t in registry.texts(subject, "AVRO").items()}
     names = [f["name"] for f in reader["fields"]]
@@ -158,6 +163,7 @@ def decode_avro_messages(records: DataFrame, registry: Registry, subject: str, r
 
 def encode_avro_messages(df: DataFrame, writer_text: str, schema_id: int) -> DataFrame:
     """Frame Avro bodies of the writer schema's fields taken from same-named columns."""
+    ship_package(df.sparkSession)
     writer = codecs.avro_parse(writer_text)
     names = [f["name"] for f in writer["fields"]]
 
@@ -184,6 +190,7 @@ def decode_protobuf_messages(records: DataFrame, registry: Registry, subject: st
     The path must resolve, in the schema the id names, to `message_type`; the
     rest must parse as that message. Absent fields take proto3 defaults.
     """
+    ship_package(records.sparkSession)
     schemas = {i: codecs.proto_messages(t) for i, t in registry.texts(subject, "PROTOBUF").items()}
     layout = None
     for msgs in schemas.values():
@@ -237,6 +244,7 @@ def decode_protobuf_messages(records: DataFrame, registry: Registry, subject: st
 
 def encode_protobuf_messages(df: DataFrame, registry: Registry, schema_id: int, message_type: str,
                              message_indexes: tuple[int, ...] = (0,)) -> DataFrame:
+    ship_package(df.sparkSession)
     msgs = codecs.proto_messages(registry.entries[schema_id].schema)
     fields = dict(msgs)[message_type]
     names = [n for _, (n, _) in sorted(fields.items())]

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import json_values as jv
+from ..functions.columns import materialize
 
 
 def field_names(text: Column) -> Column:
@@ -71,15 +72,15 @@ def align(rows: DataFrame, text_col: str, conflict_keys: Sequence[str], required
 
 def projected_values(rows: DataFrame, text_col: str, columns: dict[str, str]) -> DataFrame:
     """Typed target columns plus `<name>__present` flags from a JSON object text."""
-    doc = jv.parse(F.col(text_col))
-    k = jv.kinds(doc, list(columns))
+    rows = materialize(materialize(rows, _doc=jv.parse(F.col(text_col))), _k=jv.kinds(F.col("_doc")))
+    doc, k = F.col("_doc"), F.col("_k")
     out = {}
     for name, sql_type in columns.items():
         want = {"bigint": "integer", "string": "string", "boolean": "boolean", "double": None}[sql_type]
         val = F.variant_get(doc, jv.field_path(name), sql_type)
-        out[name] = F.when(k[name] == want, val) if want else F.when(k[name].isin("integer", "number"), val)
-        out[f"{name}__present"] = k[name].isNotNull()
-    return rows.withColumns(out)
+        out[name] = F.when(jv.kind_of(k, name) == want, val) if want else F.when(jv.kind_of(k, name).isin("integer", "number"), val)
+        out[f"{name}__present"] = jv.kind_of(k, name).isNotNull()
+    return rows.withColumns(out).drop("_doc", "_k")
 
 
 _LOGICAL = F.create_map(*[F.lit(x) for kv in {
@@ -136,18 +137,19 @@ def coerce(rows: DataFrame, text_col: str, schema: Sequence[tuple[str, str, bool
     `ok`. REQUIRED rejects null or absent; INT64 takes only JSON integers within
     64 bits; STRING only JSON strings; nulls pass for optional fields.
     """
-    doc = jv.parse(F.col(text_col))
-    k = jv.kinds(doc, [n for n, _, _ in schema])
+    rows = materialize(materialize(rows, _doc=jv.parse(F.col(text_col))), _k=jv.kinds(F.col("_doc")))
+    doc, k = F.col("_doc"), F.col("_k")
     want = {"INT64": ["integer"], "STRING": ["string"], "BOOL": ["boolean"], "FLOAT64": ["integer", "number"]}
     sql = {"INT64": "bigint", "STRING": "string", "BOOL": "boolean", "FLOAT64": "double"}
     errors = []
     cols = {}
     for name, t, required in schema:
-        kn = k[name]
+        kn = jv.kind_of(k, name)
         good = kn.isin(*want[t])
         absent_or_null = kn.isNull() | (kn == "null")
         bad = F.when(absent_or_null, F.lit(required)).otherwise(~good)
         errors.append(F.when(bad, F.lit(name)))
         cols[name] = F.when(good, F.variant_get(doc, jv.field_path(name), sql[t]))
     err = F.array_sort(F.filter(F.array(*errors), lambda x: x.isNotNull()))
-    return rows.withColumns({**cols, "error_fields": err}).withColumn("ok", F.size("error_fields") == 0)
+    out = rows.withColumns({**cols, "error_fields": err}).withColumn("ok", F.size("error_fields") == 0)
+    return out.drop("_doc", "_k")

@@ -36,7 +36,7 @@ def with_payload(decoded: DataFrame) -> DataFrame:
     ok = F.col("ok")
 
     def typed(name: str, want: str, sql_type: str):
-        return F.when(ok & (F.col(f"kinds.{name}") == want), F.variant_get(doc, jv.field_path(name), sql_type))
+        return F.when(ok & (jv.kind_of(F.col("kinds"), name) == want), F.variant_get(doc, jv.field_path(name), sql_type))
 
     return decoded.withColumns({
         "delivery_key": fr.delivery_key(F.col("topic"), F.col("partition"), F.col("offset")),
