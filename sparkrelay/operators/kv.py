@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import json_values as jv
@@ -55,7 +55,7 @@ def capped_lists(pushes: DataFrame, key: str, order: Sequence[str], maxlen: int,
         return kept
     if mode != "rpush":
         raise ValueError("mode must be lpush or rpush")
-    size = F.count(F.lit(1)).over(__import__("pyspark.sql.window", fromlist=["Window"]).Window.partitionBy(key))
+    size = F.count(F.lit(1)).over(Window.partitionBy(key))
     return kept.withColumn("position", (size - 1 - F.col("position")).cast("int"))
 
 
