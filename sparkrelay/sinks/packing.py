@@ -1,0 +1,34 @@
+"""Greedy packing of rows into size-limited requests, per shard, in order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..operators.folds import sorted_fold
+
+
+def greedy_pack(rows: DataFrame, size_col: str, max_bytes: int, shard_cols: list[str], order_cols: list[str],
+                id_col: str | None = None) -> DataFrame:
+    """Add (request_no, oversize) per row: a request closes when the next row would pass the limit.
+
+    The packing is a sequential walk inside each shard (streamed, constant
+    memory); shards are independent, like parallel append streams.
+    """
+    id_col = id_col or order_cols[-1]
+
+    def step(state, row):
+        n, used = state
+        size = int(row[size_col])
+        if size > max_bytes:
+            return state, (*[row[c] for c in shard_cols], row[id_col], None, True)
+        if used + size > max_bytes and used > 0:
+            n, used = n + 1, 0
+        return (n, used + size), (*[row[c] for c in shard_cols], row[id_col], n, False)
+
+    types = dict(rows.dtypes)
+    schema = ", ".join([f"{c} {types[c]}" for c in shard_cols] + [f"{id_col} {types[id_col]}",
+                                                                    "request_no int", "oversize boolean"])
+    packed = sorted_fold(rows, shard_cols, order_cols, step, lambda: (0, 0), None, schema, per_row=True,
+                         columns=[size_col, id_col])
+    return rows.join(packed, [*shard_cols, id_col])
