@@ -83,9 +83,12 @@ def projected_values(rows: DataFrame, text_col: str, columns: dict[str, str]) ->
     return rows.withColumns(out).drop("_doc", "_k")
 
 
-_LOGICAL = F.create_map(*[F.lit(x) for kv in {
-    "integer": "bigint", "string": "string", "boolean": "boolean", "number": "double",
-    "object": "json", "array": "json"}.items() for x in kv])
+_LOGICAL_TYPES = {"integer": "bigint", "string": "string", "boolean": "boolean", "number": "double",
+                  "object": "json", "array": "json"}
+
+
+def _logical() -> Column:
+    return F.create_map(*[F.lit(x) for kv in _LOGICAL_TYPES.items() for x in kv])
 
 
 def field_types(rows: DataFrame, text_col: str, day_col: str) -> DataFrame:
@@ -94,7 +97,7 @@ def field_types(rows: DataFrame, text_col: str, day_col: str) -> DataFrame:
     exploded = rows.select(F.col(day_col).alias("day"), F.explode(fields).alias("field", "v"))
     kind = jv.kind(F.col("v"))
     return exploded.groupBy("day", "field").agg(
-        F.collect_set(F.when(kind != "null", F.try_element_at(_LOGICAL, kind))).alias("types"),
+        F.collect_set(F.when(kind != "null", F.try_element_at(_logical(), kind))).alias("types"),
         F.count_if(kind != "null").alias("non_null"),
     )
 

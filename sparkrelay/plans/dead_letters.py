@@ -23,7 +23,11 @@ from ..streaming.runner import drain
 from ..streaming.workspace import job_dir
 from .customers import table
 
-ORDER = [F.col("timestamp"), F.col("partition"), F.col("offset")]
+EVENT_ORDER = ("timestamp", "partition", "offset")
+
+
+def _order():
+    return [F.col(c) for c in EVENT_ORDER]
 
 
 def read_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def compaction_counts(spark: SparkSession, sf_dir: str) -> dict:
 def dlq_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records stored by key: first and last write sequence, fields of the last put."""
     puts = decoded_changelog(spark, sf_dir).filter(F.col("op") == "put")
-    seq = global_position(puts, ORDER, time_bucket(F.col("timestamp")), name="seq")
+    seq = global_position(puts, _order(), time_bucket(F.col("timestamp")), name="seq")
     out = seq.groupBy("storage_key").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
@@ -161,7 +165,7 @@ def dlq_replay_run(spark: SparkSession, sf_dir: str, pipeline_id: str = "crm-to-
         "max_attempts": F.when(F.col("max_attempts").isNotNull() | F.col("_plain").isNull(), F.col("max_attempts"))
                          .otherwise(F.try_variant_get(F.col("_plain"), "$.max_attempts", "int")),
     })
-    sel = dlq.select_for_replay(clear, ORDER, pipeline_id=pipeline_id, limit=limit)
+    sel = dlq.select_for_replay(clear, _order(), pipeline_id=pipeline_id, limit=limit)
     out = sel.withColumn("new_attempt", F.col("attempt") + 1)
     path = f"{job_dir(spark, 'dlq-replay-run')}/appended"
     out.select(F.col("storage_key").alias("key"),

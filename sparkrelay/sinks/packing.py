@@ -31,4 +31,6 @@ def greedy_pack(rows: DataFrame, size_col: str, max_bytes: int, shard_cols: list
                                                                     "request_no int", "oversize boolean"])
     packed = sorted_fold(rows, shard_cols, order_cols, step, lambda: (0, 0), None, schema, per_row=True,
                          columns=[size_col, id_col])
+    if id_col not in rows.columns:
+        raise ValueError(f"rows need the identifying column {id_col}")
     return rows.join(packed, [*shard_cols, id_col])

@@ -47,7 +47,7 @@ def pack_requests(rows: DataFrame, size_col: str, max_bytes: int, shard_cols: li
     Rows larger than the limit get `oversize = true` and no request.
     """
     from .packing import greedy_pack
-    return greedy_pack(rows, size_col, max_bytes, shard_cols, order_cols)
+    return greedy_pack(rows, size_col, max_bytes, shard_cols, order_cols, id_col="request_id" if "request_id" in rows.columns else None)
 
 
 def shard_of(cols: list[str], shards: int):
