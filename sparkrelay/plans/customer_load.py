@@ -63,7 +63,13 @@ def load_topic_to_table(spark: SparkSession, log_path: str, registry_path: str,
     stream = read_log_stream(spark, log_path).filter(F.col("topic") == TOPIC)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        dec = _decode_and_split(batch, registry)
+        dec = _decode_and_split(batch, registry).persist()
+        try:
+            _load(dec)
+        finally:
+            dec.unpersist()
+
+    def _load(dec: DataFrame) -> None:
         good = write_poison(dec, policy, lambda bad: dlq.append(_dlq_rows(bad)), ok_col="loadable")
         rows = good.select(
             F.col("delivery_key").alias("kafka_delivery_key"),
