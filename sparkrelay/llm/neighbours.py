@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from math import ceil
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ def id_bucket(docs: DataFrame, id_col: str) -> Column:
     bounds = docs.agg(F.percentile_approx(id_col, cuts, 10 * buckets)).first()[0] if cuts and count else None
     if not bounds:
         return F.lit(0)
-    table = F.array(*map(F.lit, bounds))
+    table = F.lit(np.array(bounds))
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(bounds).bit_length()))])
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         F.get(table, at + step - 1) < F.col(id_col), at + step).otherwise(at))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from math import exp
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
@@ -47,9 +48,8 @@ def _samples() -> list[Column]:
     and t of the smallest draw agree between two documents with a chance equal
     to the generalised Jaccard similarity of their weights.
     """
-    quantiles = gamma_quantiles()
-    rates = F.array(*map(F.lit, quantiles))
-    logs = F.array(*[F.log(F.lit(x)) for x in quantiles])
+    quantiles = np.array(gamma_quantiles())
+    rates, logs = F.lit(quantiles), F.lit(np.log(quantiles))
     out = []
     for i in range(SAMPLES):
         h = F.xxhash64("term", F.lit(i))
