@@ -2,30 +2,17 @@
 
 from __future__ import annotations
 
-from math import exp
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 64
-STEPS = 1024
+#: Samples are drawn in groups of this size, so that the generated code of one aggregate stays small enough to be compiled.
+GROUP = 8
 DIGITS = 4
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def gamma_quantiles(count: int = STEPS) -> list[float]:
-    """Middle quantiles of the gamma distribution with shape 2 and scale 1."""
-    out = []
-    for i in range(count):
-        low, high = 0.0, 40.0
-        for _ in range(50):
-            x = (low + high) / 2
-            low, high = (x, high) if 1 - (1 + x) * exp(-x) < (i + 0.5) / count else (low, x)
-        out.append(low)
-    return out
-
-
 def weighted_terms(text: Column) -> Column:
     """Sorted word hashes of a text; null and blank texts have none."""
     return F.sort_array(F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), ""),
@@ -40,27 +27,38 @@ def run_ends(terms: str) -> Column:
         F.array().cast("array<int>"))
 
 
-def _samples() -> list[Column]:
-    """For each sample the smallest draw over a document's terms, as one long: draw above, identity below.
+def gamma_quantiles(count: int = 1024) -> np.ndarray:
+    """Middle quantiles of the gamma distribution with shape 2 and scale 1."""
+    share, low, high = (np.arange(count) + 0.5) / count, np.zeros(count), np.full(count, 40.0)
+    for _ in range(60):
+        x = (low + high) / 2
+        below = 1 - (1 + x) * np.exp(-x) < share
+        low, high = np.where(below, x, low), np.where(below, high, x)
+    return low
+
+
+def _entry(table: np.ndarray, bits: Column, shift: int) -> Column:
+    return F.get(F.lit(table), F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(len(table) - 1)).cast("int"))
+
+
+def _smallest_draws(terms: DataFrame, keys: list[str]) -> DataFrame:
+    """For each sample of a group the smallest draw over a document's terms, as one long: draw above, identity below.
 
     A term of weight s gets, from its hash, r and c of Gamma(2, 1) and b of
     U(0, 1). With t = floor(ln s / r + b) its draw is ln c - r (t - b + 1); term
     and t of the smallest draw agree between two documents with a chance equal
     to the generalised Jaccard similarity of their weights.
     """
-    quantiles = np.array(gamma_quantiles())
-    rates, logs = F.lit(quantiles), F.lit(np.log(quantiles))
-    out = []
-    for i in range(SAMPLES):
-        h = F.xxhash64("term", F.lit(i))
-        r = F.get(rates, h.bitwiseAND(F.lit(STEPS - 1)).cast("int"))
-        c = F.get(logs, F.shiftrightunsigned(h, 10).bitwiseAND(F.lit(STEPS - 1)).cast("int"))
-        b = F.shiftrightunsigned(h, 20).bitwiseAND(F.lit((1 << 24) - 1)) / F.lit(float(1 << 24))
-        t = F.floor(F.col("log_weight") / r + b)
-        draw = F.floor((c - r * (t - b + 1)) * float(1 << 24))
-        name = (F.shiftrightunsigned(h, 44) + t * 40503).bitwiseAND(F.lit(0xFFFF))
-        out.append(F.min(F.shiftleft(draw, 16) + name).alias(f"s{i}"))
-    return out
+    each, kept, quantiles = range(GROUP), [*keys, "log_weight"], gamma_quantiles()
+    bits = terms.select(*kept, *[F.xxhash64("term", F.col("group") + i).alias(f"h{i}") for i in each])
+    drawn = bits.select(*kept, *[c for i in each for c in (
+        F.col(f"h{i}"), _entry(quantiles, F.col(f"h{i}"), 0).alias(f"r{i}"),
+        (F.shiftrightunsigned(f"h{i}", 20).bitwiseAND(F.lit((1 << 24) - 1)) * F.lit(2.0 ** -24)).alias(f"b{i}"))])
+    timed = drawn.withColumns({f"t{i}": F.floor(F.col("log_weight") / F.col(f"r{i}") + F.col(f"b{i}")) for i in each})
+    return timed.groupBy(*keys).agg(*[F.min(
+        F.shiftleft(((_entry(np.log(quantiles), F.col(f"h{i}"), 10) - F.col(f"r{i}") * (F.col(f"t{i}") - F.col(f"b{i}") + 1))
+                     * float(1 << 24)).cast("long"), 16)
+        + (F.shiftrightunsigned(f"h{i}", 44) + F.col(f"t{i}") * 40503).bitwiseAND(F.lit(0xFFFF))).alias(f"s{i}") for i in each])
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
@@ -74,11 +72,14 @@ def fingerprints(texts: DataFrame, keys: list[str], text_col: str = "text") -> D
                .select(*keys, F.explode_outer(F.transform("ends", lambda end, i: F.struct(
                    F.get(F.col("terms"), end - 1).alias("term"),
                    (end - F.when(i == 0, 0).otherwise(F.get(F.col("ends"), i - 1))).alias("weight")))).alias("t"))
-               .select(*keys, F.col("t.term").alias("term"), F.log(F.col("t.weight").cast("double")).alias("log_weight")))
-    digits = [F.lpad(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for i in range(SAMPLES)]
-    return (counted.groupBy(*keys).agg(*_samples())
-            .select(*keys, F.when(F.col("s0").isNull(), F.repeat(F.lit("-"), SAMPLES * DIGITS))
-                    .otherwise(F.lower(F.concat(*digits))).alias("fingerprint")))
+               .select(*keys, F.col("t.term").alias("term"), F.log(F.col("t.weight").cast("double")).alias("log_weight"),
+                       F.explode(F.array(*[F.lit(g) for g in range(0, SAMPLES, GROUP)])).alias("group")))
+    digits = [F.lpad(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(0xFFFF))), DIGITS, "0") for i in range(GROUP)]
+    parts = (_smallest_draws(counted, [*keys, "group"])
+             .select(*keys, "group", F.when(F.col("s0").isNull(), F.repeat(F.lit("-"), GROUP * DIGITS))
+                     .otherwise(F.lower(F.concat(*digits))).alias("part")))
+    return parts.groupBy(*keys).agg(F.array_join(F.transform(
+        F.sort_array(F.collect_list(F.struct("group", "part"))), lambda p: p["part"]), "").alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
