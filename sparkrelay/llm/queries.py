@@ -30,19 +30,19 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
     rows = with_next_by_id(documents(spark, folder), "doc_id", "text")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), F.col("next_text").substr(F.lit(1), half))
-    texts = rows.select(
-        "bucket", "place", "doc_id", "carried", F.length("text").cast("long").alias("n_chars"),
-        F.when(~F.col("carried"), F.sha2(edited, 256)).alias("edited_sha256"),
-        F.explode(F.array_compact(F.array(F.struct(F.lit(0).alias("edit"), F.col("text")),
-                                          F.when(~F.col("carried"), F.struct(F.lit(1).alias("edit"), edited.alias("text"))))))
-        .alias("t"))
-    texts = texts.select("bucket", "place", "doc_id", "carried", "n_chars", "edited_sha256", "t.edit", "t.text")
-    prints = fingerprints(texts, ["bucket", "place", "doc_id", "carried", "n_chars", "edited_sha256", "edit"])
+    texts = rows.select("bucket", "place", F.explode(F.array_compact(F.array(
+        F.struct(F.lit(0).alias("edit"), F.col("text")),
+        F.when(~F.col("carried"), F.struct(F.lit(1).alias("edit"), edited.alias("text")))))).alias("t"))
+    prints = fingerprints(texts.select("bucket", "place", "t.edit", "t.text"), ["bucket", "place", "edit"])
     inside = Window.partitionBy("bucket").orderBy("place")
-    return (prints.groupBy("bucket", "place", "doc_id", "carried", "n_chars", "edited_sha256")
-            .agg(F.max(F.when(F.col("edit") == 0, F.col("fingerprint"))).alias("fingerprint"),
-                 F.max(F.when(F.col("edit") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
-            .withColumn("next", F.lead("fingerprint").over(inside)).filter("not carried")
+    prints = (prints.groupBy("bucket", "place")
+              .agg(F.max(F.when(F.col("edit") == 0, F.col("fingerprint"))).alias("fingerprint"),
+                   F.max(F.when(F.col("edit") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
+              .withColumn("next", F.lead("fingerprint").over(inside)))
+    return (rows.filter("not carried")
+            .select("bucket", "place", "doc_id", F.length("text").cast("long").alias("n_chars"),
+                    F.sha2(edited, 256).alias("edited_sha256"))
+            .join(prints, ["bucket", "place"])
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
                     likeness(F.col("fingerprint"), F.col("next")).alias("near_next")))
