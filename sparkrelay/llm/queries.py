@@ -53,7 +53,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return (mixing.mix(documents(spark, folder), ["doc_id"])
             .select("row.doc_id", "size", "source_size", "target", "taken",
                     F.get("passes", F.lit(0))["position"].alias("position"))
-            .repartitionByRange("position").sortWithinPartitions("position"))
+            .repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
