@@ -108,5 +108,5 @@ def stream_id_parts(message_id: Column) -> tuple[Column, Column]:
 
 def decimal_long(text: Column) -> Column:
     """Strict base-10 64-bit integer: optional '-', digits only; else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 

@@ -77,7 +77,7 @@ def fire_times(schedules: DataFrame, zone: Column, start: Column, end_day_offset
     dom_ok = F.array_contains(F.col("_c.dom"), F.dayofmonth("_day"))
     dow_ok = F.array_contains(F.col("_c.dow"), F.dayofweek("_day") - 1)
     day_ok = F.when(F.col("_c.dom_restricted") & F.col("_c.dow_restricted"), dom_ok | dow_ok) \
-        .when(F.col("_c.dom_restricted"), dom_ok).when(F.col("_c.dow_restricted"), dow_ok).otherwise(F.lit(True))
+        .otherwise(dom_ok & dow_ok)
     days = days.filter(F.array_contains(F.col("_c.month"), F.month("_day")) & day_ok)
     return days
 
@@ -110,11 +110,11 @@ def missed_runs(schedules: DataFrame) -> DataFrame:
     return t.select("schedule_id", "run_no", "run_at", (F.col("_total") > F.col("max_runs")).alias("truncated"))
 
 
-def next_runs(schedules: DataFrame, horizon_days: int = 1_470, candidate_days: int = 3) -> DataFrame:
+def next_runs(schedules: DataFrame, horizon_days: int = 14_980, candidate_days: int = 8) -> DataFrame:
     """First fire strictly after checked_at and seconds to it; null for invalid expressions.
 
-    Days are searched over a horizon of about four years (every valid
-    expression fires within it) and only the first few matching days are
+    Days are searched over a horizon of 41 years (a leap day on a given
+    weekday can be 40 years away) and only the first few matching days are
     expanded into times.
     """
     zone = zone_of(F.col("timezone_mode"), F.col("timezone"))

@@ -30,6 +30,12 @@ def _payload_get(payload: Column, name: str, sql_type: str, want: str) -> Column
     return F.when(jv.kind(payload, path) == want, F.variant_get(payload, path, sql_type))
 
 
+def with_attempt(payload: Column, attempt: Column) -> Column:
+    """The stored record (VARIANT) with another attempt count and every other field as it was."""
+    others = F.map_filter(payload.cast("map<string,variant>"), lambda name, _: name != "attempt")
+    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit("attempt"), attempt.cast("variant"))))
+
+
 def decode_changelog(log: DataFrame) -> DataFrame:
     """One event per changelog record: op, storage_key, legacy, routing fields, attempt, encrypted.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,21 +34,25 @@ def route(decoded: DataFrame, policy: str, ok_col: str = "ok") -> DataFrame:
     return decoded.withColumn("route", F.when(F.col(ok_col), F.lit("target")).otherwise(F.lit(bad)))
 
 
-def write_poison(decoded: DataFrame, policy: str, write_dlq, ok_col: str = "ok") -> DataFrame:
+def log_lost(error: Exception) -> None:
+    logging.getLogger(__name__).error("poison records were not stored: %r", error)
+
+
+def write_poison(decoded: DataFrame, policy: str, write_dlq, ok_col: str = "ok",
+                 report: Callable[[Exception], None] = log_lost) -> DataFrame:
     """Route, send poison to the dead-letter writer when the policy says so, return the good rows.
 
     A failed dead-letter write is fatal under `dlq_and_fail_closed`; under
-    `dlq_and_continue` it is reported in the returned status only.
+    `dlq_and_continue` it goes to `report`, which logs it as an error by default.
     """
     routed = route(decoded, policy, ok_col)
-    status = {"dlq_error": None}
     if policy in ("dlq_and_continue", "dlq_and_fail_closed"):
         try:
             write_dlq(routed.filter(F.col("route") == "dlq"))
         except Exception as e:
             if policy == "dlq_and_fail_closed":
                 raise
-            status["dlq_error"] = repr(e)
+            report(e)
     return routed.filter(F.col("route") == "target")
 
 

@@ -88,8 +88,7 @@ def greedy_keep(vecs: DataFrame, id_col: str, edges: DataFrame, max_rounds: int
     ids = vecs.select(F.col(id_col).alias("v"))
     has_in = edges.select(F.col("b_id").alias("v")).distinct().withColumn("_in", F.lit(True))
     status = ids.join(has_in, "v", "left").select(
-        "v", F.when(F.col("_in").isNull(), F.lit("kept")).otherwise(F.lit("open")).alias("s"),
-        F.lit(None).cast("bigint").alias("m"))
+        "v", F.when(F.col("_in").isNull(), F.lit("kept")).otherwise(F.lit("open")).alias("s"))
     status = cut_lineage(status)
     e = cut_lineage(edges.select(F.col("a_id").alias("u"), F.col("b_id").alias("v")))
     for _ in range(max_rounds):
@@ -104,17 +103,18 @@ def greedy_keep(vecs: DataFrame, id_col: str, edges: DataFrame, max_rounds: int
         decided = per_v.select(
             "v",
             F.when(F.col("kept_u").isNotNull(), F.lit("dropped"))
-             .when(F.col("open_in") == 0, F.lit("kept")).alias("ns"),
-            F.col("kept_u").alias("nm"))
+             .when(F.col("open_in") == 0, F.lit("kept")).alias("ns"))
         status = status.join(decided, "v", "left").select(
-            "v", F.coalesce(F.when(F.col("s") == "open", F.col("ns")), F.col("s")).alias("s"),
-            F.coalesce(F.col("m"), F.col("nm")).alias("m"))
+            "v", F.coalesce(F.when(F.col("s") == "open", F.col("ns")), F.col("s")).alias("s"))
         status = status.withColumn("s", F.coalesce("s", F.lit("open")))
         status = cut_lineage(status)
     else:
         raise RuntimeError("greedy dedup did not converge")
-    return status.select(F.col("v").alias(id_col), (F.col("s") == "kept").alias("kept"),
-                         F.col("m").alias("matched_" + id_col))
+    kept = status.filter("s = 'kept'").select(F.col("v").alias("u"))
+    matched = e.join(kept, "u").groupBy("v").agg(F.min("u").alias("m"))
+    return status.join(matched, "v", "left").select(
+        F.col("v").alias(id_col), (F.col("s") == "kept").alias("kept"),
+        F.when(F.col("s") != "kept", F.col("m")).alias("matched_" + id_col))
 
 
 def nearest_earlier(vecs: DataFrame, id_col: str, dim: int, threshold: float) -> DataFrame:

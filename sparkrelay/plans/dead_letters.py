@@ -66,7 +66,7 @@ def compaction_counts(spark: SparkSession, sf_dir: str) -> dict:
 
 def dlq_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Records stored by key: first and last write sequence, fields of the last put."""
-    puts = decoded_changelog(spark, sf_dir).filter(F.col("op") == "put")
+    puts = decoded_changelog(spark, sf_dir).filter((F.col("op") == "put") & ~F.col("legacy"))
     seq = global_position(puts, _order(), time_bucket(F.col("timestamp")), name="seq")
     out = seq.groupBy("storage_key").agg(
         F.min("seq").alias("first_seq"),
@@ -93,8 +93,7 @@ def _replay(live: DataFrame, selected_filter, changelog_out: str | None = None)
         puts = out.filter("replayed").select(
             F.col("storage_key").alias("key"),
             dlq.envelope_json("put", F.col("storage_key"),
-                              F.to_variant_object(F.struct(F.col("attempt"), F.col("max_attempts"),
-                                                           F.col("pipeline_id"), F.col("stage")))).alias("value"),
+                              dlq.with_attempt(F.col("payload"), F.col("attempt"))).alias("value"),
             dlq.routing_headers("put", F.col("pipeline_id"), F.col("stage")).alias("headers"))
         puts.write.mode("append").parquet(changelog_out)
     return out
@@ -169,8 +168,8 @@ def dlq_replay_run(spark: SparkSession, sf_dir: str, pipeline_id: str = "crm-to-
     out = sel.withColumn("new_attempt", F.col("attempt") + 1)
     path = f"{job_dir(spark, 'dlq-replay-run')}/appended"
     out.select(F.col("storage_key").alias("key"),
-               dlq.envelope_json("put", F.col("storage_key"), F.to_variant_object(F.struct(
-                   F.col("new_attempt").alias("attempt"), "max_attempts", "pipeline_id", "stage"))).alias("value"),
+               dlq.envelope_json("put", F.col("storage_key"), dlq.with_attempt(
+                   F.col("payload"), F.col("new_attempt"))).alias("value"),
                dlq.routing_headers("put", F.col("pipeline_id"), F.col("stage")).alias("headers")) \
         .write.mode("append").parquet(path)
     return spark.read.parquet(path).select(F.col("key").alias("storage_key")).join(

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from sparkrelay.sources.existing import read_if_there
 
 
 class DeadLetterTable:
@@ -21,10 +22,7 @@ class DeadLetterTable:
         self.key = [key] if isinstance(key, str) else list(key)
 
     def read(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, self.path)
 
     def append(self, records: DataFrame) -> dict:
         """Store records not yet present; returns inserted and repeated counts."""

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from sparkrelay.sources.existing import read_if_there
 
 
 class KeyedTable:
@@ -32,10 +33,7 @@ class KeyedTable:
 
     # ------------------------------------------------------------ versions
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_versions")
-        except AnalysisException:
-            return None
+        return read_if_there(self.spark, f"{self.path}/_versions")
 
     def current_version(self) -> tuple[int, str] | None:
         log = self._log()

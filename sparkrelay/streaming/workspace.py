@@ -1,8 +1,8 @@
 """Shared folders for checkpoints, tables and lineage cuts.
 
 Jobs keep their durable state under the cluster's shared checkpoint folder
-(`spark.checkpoint.dir`). Only when a session has none, as in a local test
-session, is a fresh local folder created and registered as the checkpoint dir.
+(`spark.checkpoint.dir`). A local session without one gets a fresh local folder;
+on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ _CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="sparkrelay-")
         spark.conf.set(_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
