@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ GAPS = list(combinations(range(1, SPAN), 3))
 THRESHOLD = 0.3
 STEMS = (5, 6, 7, 9)
 CLEAR_GAIN = 5.0
+NEAR_WORDS = 10_000
 CHARS_AT_ONCE = 500_000
 ACCENTS = str.maketrans("áàâäãåçéèêëíìîïñóòôöõúùûüýÿßœæ", "aaaaaaceeeeiiiinooooouuuuyysoa")
 BEGIN, SPACE = 31, 32
@@ -167,44 +169,57 @@ class _Words:
 
     def evidence(self, toxic: np.ndarray) -> np.ndarray:
         """How clearly the beginning of each word marks toxic texts: its best log-likelihood ratio."""
-        seen = (Counter(), Counter())
-        for bad, own in zip(toxic, self.of_text):
-            seen[int(bad)].update({self.words[w][:size] for w in own for size in STEMS})
+        hits, misses = Counter(), Counter()
+        for own in (own for bad, own in zip(toxic, self.of_text) if bad):
+            hits.update({self.words[w][:size] for w in own for size in STEMS})
+        for own in (own for bad, own in zip(toxic, self.of_text) if not bad):
+            misses.update({stem for w in own for size in STEMS if (stem := self.words[w][:size]) in hits})
         share = (toxic.sum() + 1) / (len(toxic) + 2)
 
         def gain(stem: bytes) -> float:
-            hits, misses = seen[1][stem], seen[0][stem]
-            rate = hits / (hits + misses) if hits else 0
+            a, b = hits[stem], misses[stem]
+            rate = a / (a + b)
             if rate <= share:
                 return 0.0
-            return hits * log(rate / share) + (misses * log((1 - rate) / (1 - share)) if misses else 0)
+            return a * log(rate / share) + (b * log((1 - rate) / (1 - share)) if b else 0)
 
-        gains = {stem: gain(stem) for stem in seen[1]}
+        gains = {stem: gain(stem) for stem in hits}
         return np.array([max(gains.get(w[:size], 0.0) for size in STEMS) for w in self.words])
 
-    def kernel(self, marks: np.ndarray) -> np.ndarray:
-        """Kernel of every word with the words numbered `marks`."""
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        for first, number, weight in subsequences(self.codes, self.starts):
+            yield self.word[first], number, weight
+
+    def margins(self, weights: np.ndarray) -> np.ndarray:
+        """For every word the sum of the weights of its subsequences, over its norm."""
+        return sum(np.bincount(word, weight * weights[number], self.size) for word, number, weight in self.parts()) / self.norm
+
+    def profile(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The subsequences of the words `marks`, and their weight in each."""
         place = np.full(self.size, -1)
         place[marks] = np.arange(len(marks))
-        rows = np.full(1 << 20, -1)
-        parts = [(self.word[first], number, weight) for first, number, weight in subsequences(self.codes, self.starts)]
-        word, number = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
-        weight = np.repeat([part[2] for part in parts], [len(part[0]) for part in parts])
-        own = place[word] >= 0
-        used = np.unique(number[own])
-        rows[used] = np.arange(len(used))
+        own = [(place[word], number, weight) for word, number, weight in self.parts() for on in [place[word] >= 0]
+               for word, number in [(word[on], number[on])]]
+        used = np.unique(np.concatenate([number for _, number, _ in own]))
         table = np.zeros((len(used), len(marks)))
-        np.add.at(table, (rows[number[own]], place[word[own]]), weight[own])
-        table /= self.norm[marks]
-        self.used, self.table = used, table
-        out = np.zeros((self.size, len(marks)))
-        shared = np.flatnonzero(rows[number] >= 0)
-        shared = shared[np.argsort(word[shared], kind="stable")]
-        for at in range(0, len(shared), 100_000):
-            some = shared[at:at + 100_000]
-            edges = np.flatnonzero(np.append(True, word[some][1:] != word[some][:-1]))
-            out[word[some][edges]] += np.add.reduceat(weight[some, None] * table[rows[number[some]]], edges)
-        return out / self.norm[:, None]
+        for at, number, weight in own:
+            np.add.at(table, (np.searchsorted(used, number), at), weight)
+        return used, table / self.norm[marks]
+
+    def kernel(self, some: np.ndarray, used: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """Kernel of the words `some` with the words a profile was made of."""
+        rows = np.full(1 << 20, -1, np.int32)
+        rows[used] = np.arange(len(used))
+        place = np.full(self.size, -1)
+        place[some] = np.arange(len(some))
+        out = np.zeros((len(some), table.shape[1]))
+        for word, number, weight in self.parts():
+            on = np.flatnonzero((place[word] >= 0) & (rows[number] >= 0))
+            for at in range(0, len(on), 50_000):
+                part = on[at:at + 50_000]
+                edges = np.flatnonzero(np.append(True, word[part][1:] != word[part][:-1]))
+                out[place[word[part][edges]]] += weight * np.add.reduceat(table[rows[number[part]]], edges)
+        return out / self.norm[some, None]
 
 
 def _insults(texts: list[str], toxic: np.ndarray, landmarks: int, rounds: int, seed: int) -> InsultModel:
@@ -234,25 +249,30 @@ def _insults(texts: list[str], toxic: np.ndarray, landmarks: int, rounds: int, s
         bad = np.flatnonzero(insult)
         top = bad[np.argsort(-found[bad], kind="stable")][:4 * landmarks]
         marks = np.concatenate([rng.permutation(top)[:landmarks * 3 // 4], rng.permutation(others)[:landmarks // 4]])
-        kernel = words.kernel(marks)
-        value, vector = np.linalg.eigh(kernel[marks] + 1e-6 * np.eye(len(marks)))
-        root = vector / np.sqrt(np.maximum(value, 1e-3))
-        x = np.column_stack([kernel @ root, np.ones(words.size)])
-        near = others[np.argsort(-kernel[others].max(1), kind="stable")[:20_000]]
+        used, table = words.profile(marks)
+        alike = np.zeros(1 << 20)
+        alike[used] = table[:, np.isin(marks, bad)].sum(1)
+        near = np.unique(np.concatenate([others[np.argsort(-words.margins(by)[others], kind="stable")[:NEAR_WORDS]]
+                                         for by in (alike, weights)]))
         some = np.concatenate([bad, near])
+        kernel = words.kernel(marks, used, table)
+        value, vector = np.linalg.eigh((kernel + kernel.T) / 2 + 1e-6 * np.eye(len(marks)))
+        root = vector / np.sqrt(np.maximum(value, 1e-3))
+        x = np.column_stack([words.kernel(some, used, table) @ root, np.ones(len(some))])
         y = np.where(insult[some], 1.0, -1.0)
-        cost = np.where(y > 0, 10 * max(1.0, len(near) / len(bad) / 20), 10.0)
-        w = _svm(x[some], y, cost)
+        w = _svm(x, y, np.where(y > 0, 10 * max(1.0, len(near) / len(bad) / 20), 10.0))
         weights[:] = 0
-        weights[words.used] = words.table @ (root @ w[:-1])
+        weights[used] = table @ (root @ w[:-1])
         bias = float(w[-1])
-        margin = x @ w
-        insult = (margin > 0) & (seen[1] > 3 * seen[0])
+        insult = (words.margins(weights) + bias > 0) & (seen[1] > 3 * seen[0])
     return InsultModel(weights, bias, np.zeros(3))
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = 120, rounds: int = 2, seed: int = 5) -> InsultModel:
-    """Fit word machine and document layer; the layer learns from texts its machine has not seen."""
+def train(texts: list[str], toxic: list[int], share: float | None = None, landmarks: int = 120, rounds: int = 3, seed: int = 5) -> InsultModel:
+    """Fit word machine and document layer; the layer learns from texts its machine has not seen.
+
+    `share` is the share of toxic texts to expect, if not that of the sample.
+    """
     y = np.array(toxic, bool)
     fold = np.arange(len(y)) % 2
     x = np.zeros((len(y), 3))
@@ -263,11 +283,13 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 120, rounds: int
             x[i] = half.evidence(texts[i])
     model = _insults(texts, y, landmarks, rounds, seed)
     model.layer = _logistic(x, y.astype(float))
+    if share:
+        model.layer[2] += log(share / (1 - share)) - log(y.mean() / (1 - y.mean()))
     return model
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        sample_rows: int = 2000, sample_chars: int = 20_000) -> InsultModel | None:
+        sample_rows: int = 1200, sample_chars: int = 20_000) -> InsultModel | None:
     """Train on a bounded sample: of each label up to `sample_rows` rows, by hash of the id.
 
     Texts longer than `sample_chars` characters are not learned from. Rows
@@ -281,10 +303,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = (docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
             .filter(F.length("text") <= sample_chars).join(F.broadcast(chosen.distinct()), "key")
             .select("key", "text", "label").collect())
-    rows.sort(key=lambda r: (hash(r.key), r.text, r.label))
+    rows.sort(key=lambda r: (hashlib.md5(f"{r.key}".encode()).digest(), r.text, r.label))
     if len({r.label for r in rows}) < 2:
         return None
-    return train([r.text for r in rows], [r.label for r in rows])
+    share = labels.filter(F.col(label_col).isin(0, 1)).agg(F.avg(label_col)).first()[0]
+    return train([r.text for r in rows], [r.label for r in rows], share)
 
 
 def toxicity(docs: DataFrame, model: InsultModel | None, text_col: str = "text") -> Column:
