@@ -16,9 +16,9 @@ from sparkrelay.llm.merge_trees import MergeTrees
 from sparkrelay.llm.pretokens import CHUNK, PRETOKEN, byte_of_symbol, piece_bytes, tokenizer_file
 from sparkrelay.streaming.workspace import ship_package
 
-KEPT_CHUNKS = 1_000_000
+KEPT_CHUNKS = 400_000
 LONGEST_KEPT = 40
-CHARS_AT_ONCE = 2_000_000
+CHARS_AT_ONCE = 500_000
 
 
 class Encoder:

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 import numpy as np
 
 WIDTHS = (8, 16, 32, 64)
-TOGETHER = 50_000
+CELLS_TOGETHER = 200_000
 
 
 class MergeTrees:
@@ -47,8 +47,8 @@ class MergeTrees:
             else:
                 out[word] = array("i", self.one(self.first[np.frombuffer(word, np.uint8)].tolist())).tobytes()
         for width, some in alike.items():
-            for at in range(0, len(some), TOGETHER):
-                out.update(self._together(some[at:at + TOGETHER], width))
+            for at in range(0, len(some), CELLS_TOGETHER // width):
+                out.update(self._together(some[at:at + CELLS_TOGETHER // width], width))
         return out
 
     def _together(self, words: list[bytes], width: int) -> Iterable[tuple[bytes, bytes]]:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from sparkrelay.llm.pretokens import CHUNK, PRETOKEN, piece_bytes
 from sparkrelay.streaming.workspace import ship_package
 
-KEPT_NODES = 1_500_000
-KEPT_CHUNKS = 600_000
+KEPT_NODES = 800_000
+KEPT_CHUNKS = 400_000
 
 
 def rank_scores(path: str | None) -> dict[bytes, float]:

@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 STEMS = (5, 6, 7, 9)
 CLEAR_GAIN = 5.0
 NEAR_WORDS = 10_000
-CHARS_AT_ONCE = 500_000
+CHARS_AT_ONCE = 100_000
 ACCENTS = str.maketrans("áàâäãåçéèêëíìîïñóòôöõúùûüýÿßœæ", "aaaaaaceeeeiiiinooooouuuuyysoa")
 BEGIN, SPACE = 31, 32
 
