@@ -27,6 +27,10 @@ def classify_write_error(sqlstate: Column, error_type: Column) -> Column:
     return found
 
 
+def _any(text: Column, markers) -> Column:
+    return F.array_contains(F.array(*[text.contains(m) for m in markers]), True)
+
+
 def triage(sqlstate: Column, error_type: Column, message: Column) -> Column:
     """Struct (failure_class, retryable, dlq_eligible, severity); rules apply in order."""
     text = F.lower(F.concat_ws(" ", F.coalesce(error_type, F.lit("")), F.coalesce(message, F.lit(""))))
