@@ -41,9 +41,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of the stream, and whether they decode to the text again."""
-    ids = docs.select("doc_id", "source", "text", bpe.encode(spark, F.col("text")).alias("ids"))
-    return ids.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                      (bpe.decode(spark, F.col("ids")) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    found = docs.select("doc_id", "source", "text", bpe.encode_and_decode(spark, F.col("text")).alias("t"))
+    return found.select("doc_id", "source", "t.ids", F.size("t.ids").cast("long").alias("n_tokens"),
+                        (F.col("t.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [

@@ -16,7 +16,7 @@ from sparkrelay.llm.merge_trees import MergeTrees
 from sparkrelay.llm.pretokens import CHUNK, PRETOKEN, byte_of_symbol, piece_bytes, tokenizer_file
 from sparkrelay.streaming.workspace import ship_package
 
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 700_000
 LONGEST_KEPT = 40
 CHARS_AT_ONCE = 500_000
 
@@ -92,15 +92,31 @@ def encode(spark: SparkSession, text: Column, path: str | None = None) -> Column
     return ids(text)
 
 
+def text_of(ids: np.ndarray, path: str | None) -> str:
+    return b"".join(map(piece_bytes(path).__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def encode_and_decode(spark: SparkSession, text: Column, path: str | None = None) -> Column:
+    """A struct (ids, decoded) of whole texts, as `encode` and `decode` give, made by one Python worker instead of two."""
+    ship_package(spark)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = list(encoder(path).encode(texts))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series([text_of(row, path) for row in ids], dtype=object)})
+
+    return both(text)
+
+
 def decode(spark: SparkSession, ids: Column, path: str | None = None) -> Column:
     """Text of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD, null gives ''."""
     ship_package(spark)
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = piece_bytes(path).__getitem__
         for rows in batches:
-            yield pd.Series(["" if row is None else b"".join(map(piece, row.tolist())).decode("utf-8", "replace")
-                             for row in rows], dtype=object)
+            yield pd.Series(["" if row is None else text_of(row, path) for row in rows], dtype=object)
 
     return texts(ids)

@@ -78,10 +78,10 @@ def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    ids = documents(spark, folder).select("doc_id", bpe.encode(spark, F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(spark, F.col("ids")), 256).alias("decoded_sha256"))
+    found = documents(spark, folder).select("doc_id", bpe.encode_and_decode(spark, F.col("text")).alias("t"))
+    return found.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:

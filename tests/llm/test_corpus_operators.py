@@ -132,7 +132,10 @@ def test_bpe_equals_the_tokenizers_library(spark, odd):
     rng = random.Random(5)
     texts = ODD + ["".join(rng.choice("ab 'st\n\t\x1f\x85é1½_.漢　  ") for _ in range(rng.randint(1, 90))) for _ in range(200)]
     got = docs(spark, texts).select("doc_id", bpe.encode(spark, F.col("text")).alias("ids"))
+    both = docs(spark, texts).select("doc_id", bpe.encode_and_decode(spark, F.col("text")).alias("t"))
+    together = {r.doc_id: r.t for r in both.collect()}
     for r in got.select("*", bpe.decode(spark, F.col("ids")).alias("back")).collect():
+        assert (together[r.doc_id].ids, together[r.doc_id].decoded) == (r.ids, r.back)
         text = texts[r.doc_id] or ""
         assert r.ids == library.encode(text, add_special_tokens=False).ids and r.back == text
 
