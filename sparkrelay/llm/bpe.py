@@ -19,6 +19,7 @@ from sparkrelay.streaming.workspace import ship_package
 KEPT_CHUNKS = 700_000
 LONGEST_KEPT = 40
 CHARS_AT_ONCE = 500_000
+ROWS_AT_ONCE = 500
 
 
 class Encoder:
@@ -103,9 +104,10 @@ def encode_and_decode(spark: SparkSession, text: Column, path: str | None = None
     @F.pandas_udf("ids array<int>, decoded string")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            ids = list(encoder(path).encode(texts))
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                "decoded": pd.Series([text_of(row, path) for row in ids], dtype=object)})
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                ids = list(encoder(path).encode(texts.iloc[at:at + ROWS_AT_ONCE]))
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series([text_of(row, path) for row in ids], dtype=object)})
 
     return both(text)
 
