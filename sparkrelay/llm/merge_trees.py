@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import numpy as np
 
 WIDTHS = (8, 16, 32, 64)
 CELLS_TOGETHER = 200_000
+SLOT_BITS = 20
+
+
+def _slot(pair: np.ndarray, factor: np.uint64) -> np.ndarray:
+    return (pair.astype(np.uint64) * factor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 class MergeTrees:
@@ -24,67 +28,91 @@ class MergeTrees:
         """`first` is the id of each byte; `merges` are (left, right, result) in order of rank."""
         self.first = np.array(first, np.int64)
         table = np.array(merges, np.int64).reshape(-1, 3)
+        self.none = len(merges)
         self.results = table[:, 2]
         pairs = table[:, 0] << 32 | table[:, 1]
         self.rank = {pair: rank for rank, pair in enumerate(pairs.tolist())}
-        self.by_pair = np.argsort(pairs, kind="stable")
-        self.pairs = np.append(pairs[self.by_pair], np.iinfo(np.int64).max)
-        self.by_pair = np.append(self.by_pair, len(merges))
+        self.pairs = np.append(pairs, -1)
+        self.slots = self._hashed(pairs)
+        self.of_bytes = self.ranks(self.first[:, None], self.first).astype(np.int32)
+
+    def _hashed(self, pairs: np.ndarray) -> list[tuple[np.uint64, np.ndarray]]:
+        """Hash tables from pair to rank; pairs that lose their slot to another go to the next table."""
+        tables, left = [], np.arange(len(pairs))
+        rng = np.random.default_rng(1)
+        while len(left) or not tables:
+            factor, slots = np.uint64(rng.integers(1 << 62, 1 << 63) | 1), np.full(1 << SLOT_BITS, self.none, np.int32)
+            at = _slot(pairs[left], factor)
+            slots[at] = left
+            tables.append((factor, slots))
+            left = left[slots[at] != left]
+        return tables
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair; the number of merges where it has none."""
         pair = left << 32 | right
-        at = np.searchsorted(self.pairs, pair)
-        return np.where(self.pairs[at] == pair, self.by_pair[at], len(self.results))
+        out = None
+        for factor, slots in self.slots:
+            rank = slots.take(_slot(pair, factor))
+            rank = np.where(self.pairs.take(rank) == pair, rank, self.none)
+            out = rank if out is None else np.minimum(out, rank)
+        return out.astype(np.int64)
 
-    def encode(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word as packed 32-bit integers."""
-        out, alike = {}, {w: [] for w in WIDTHS}
-        for word in words:
-            width = next((w for w in WIDTHS if len(word) <= w), None)
-            if width:
-                alike[width].append(word)
-            else:
-                out[word] = array("i", self.one(self.first[np.frombuffer(word, np.uint8)].tolist())).tobytes()
-        for width, some in alike.items():
-            for at in range(0, len(some), CELLS_TOGETHER // width):
-                out.update(self._together(some[at:at + CELLS_TOGETHER // width], width))
-        return out
-
-    def _together(self, words: list[bytes], width: int) -> Iterable[tuple[bytes, bytes]]:
+    def encode(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Groups of words: their places in `words`, the number of ids of each, and all ids end to end."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        none = len(self.results) * width
-        place = np.arange(width)
-        ids = np.full((len(words), width + 1), -1, np.int64)
-        ids[:, :width][place < sizes[:, None]] = self.first[np.frombuffer(b"".join(words), np.uint8)]
-        after, before = np.tile(np.arange(1, width + 2), (len(words), 1)), np.tile(np.arange(-1, width), (len(words), 1))
-        tree = np.full((2 * width, len(words)), none, np.int64)
-        tree[width:] = np.minimum(self.ranks(ids[:, :width], ids[:, 1:]) * width + place, none).T
-        for k in range(width - 1, 0, -1):
-            np.minimum(tree[2 * k], tree[2 * k + 1], out=tree[k])
-        row = np.flatnonzero(tree[1] < none)
+        width = np.array(WIDTHS)[np.minimum(np.searchsorted(WIDTHS, sizes), len(WIDTHS) - 1)]
+        width[sizes > WIDTHS[-1]] = 0
+        for w in WIDTHS:
+            alike = np.flatnonzero(width == w)
+            for at in range(0, len(alike), CELLS_TOGETHER // w):
+                some = alike[at:at + CELLS_TOGETHER // w]
+                yield some, *self._together([words[i] for i in some], sizes[some], w)
+        for i in np.flatnonzero(width == 0):
+            ids = np.array(self.one(self.first[np.frombuffer(words[i], np.uint8)].tolist()), np.int32)
+            yield np.array([i]), np.array([len(ids)]), ids
+
+    def _together(self, words: list[bytes], sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Row r of `tree` is the tree of word r: its root at 1, its leaves from `width` on, leaf 0 unused."""
+        none, rows = self.none * width, len(words)
+        letters = np.zeros((rows, width + 1), np.uint8)
+        inside = np.arange(width + 1) < sizes[:, None]
+        letters[inside] = np.frombuffer(b"".join(words), np.uint8)
+        ids = np.where(inside, self.first[letters], -1)
+        after = np.tile(np.arange(1, width + 2), (rows, 1))
+        before = np.tile(np.arange(-1, width), (rows, 1))
+        tree = np.full((rows, 2 * width), none, np.int64)
+        leaves = self.of_bytes[letters[:, :-1], letters[:, 1:]] * np.int64(width) + np.arange(width)
+        tree[:, width:] = np.where(inside[:, 1:], np.minimum(leaves, none), none)
+        size = width
+        while size > 1:
+            tree[:, size // 2:size] = np.minimum(tree[:, size:2 * size:2], tree[:, size + 1:2 * size:2])
+            size //= 2
+        flat_ids, flat_after, flat_before, flat = ids.ravel(), after.ravel(), before.ravel(), tree.ravel()
+        row = np.flatnonzero(tree[:, 1] < none)
         while len(row):
-            rank, i = np.divmod(tree[1, row], width)
-            j = after[row, i]
-            k = after[row, j]
-            h = before[row, i]
-            made = self.results[rank]
-            ids[row, i], ids[row, j], after[row, i], before[row, k] = made, -1, k, i
-            tree[width + j, row] = none
-            tree[width + i, row] = np.minimum(self.ranks(made, ids[row, k]) * width + i, none)
-            has = h >= 0
-            left = self.ranks(ids[row, h], made) * width + h
-            tree[width + np.where(has, h, j), row] = np.where(has, np.minimum(left, none), none)
-            for leaf in (i, j, np.where(has, h, j)):
-                at = width + leaf
-                for _ in range(width.bit_length() - 1):
-                    at = at >> 1
-                    tree[at, row] = np.minimum(tree[2 * at, row], tree[2 * at + 1, row])
-            row = row[tree[1, row] < none]
-        ids = ids[:, :width]
-        ends = np.cumsum((ids >= 0).sum(1)) * 4
-        packed = ids[ids >= 0].astype(np.int32).tobytes()
-        return zip(words, (packed[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())))
+            cell, root = row * (width + 1), row * (2 * width)
+            rank, i = np.divmod(flat.take(root + 1), width)
+            j = flat_after.take(cell + i)
+            k = flat_after.take(cell + j)
+            h = flat_before.take(cell + i)
+            has, made = h >= 0, self.results.take(rank)
+            h = np.where(has, h, j)
+            flat_ids[cell + i], flat_ids[cell + j] = made, -1
+            flat_after[cell + i], flat_before[cell + np.minimum(k, width)] = k, i
+            right, left = self.ranks(np.stack([made, flat_ids.take(cell + h)]),
+                                     np.stack([flat_ids.take(cell + np.minimum(k, width)), made]))
+            flat[root + width + j] = none
+            flat[root + width + i] = np.minimum(right * width + i, none)
+            flat[root + width + h] = np.where(has, np.minimum(left * width + h, none), none)
+            at = np.stack([i, j, h]) + width
+            while at[0, 0] > 1:
+                at >>= 1
+                below = root + 2 * at
+                flat[root + at] = np.minimum(flat.take(below), flat.take(below + 1))
+            row = row[flat.take(root + 1) < none]
+        kept = ids >= 0
+        return kept.sum(1), ids[kept].astype(np.int32)
 
     def one(self, ids: list[int]) -> list[int]:
         """The ids of one word of any length."""

@@ -15,6 +15,23 @@ PRETOKEN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\
             rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
+#: Characters for which `re` and Unicode differ on what a letter or number is; all others up to U+206F are alike.
+UNLIKE = re.compile("[²³¹¼½¾\u0250-\u1fff\u2070-\U0010ffff]")
+QUICK = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^{SPACE}\w]|_)+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+def pretokens(text: str) -> list[str]:
+    """The pre-tokens of a whole text, by the quick pattern where it gives the same."""
+    return _exact().findall(text) if UNLIKE.search(text) else QUICK.findall(text)
+
+
+@lru_cache(maxsize=1)
+def _exact():
+    import regex
+
+    return regex.compile(PRETOKEN)
+
+
 def byte_of_symbol() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies, inverted."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
