@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import frames as fr
+from ..sinks.dead_letter import DeadLetterTable
 
 POLICIES = ("fail_closed", "log_and_continue", "dlq_and_continue", "dlq_and_fail_closed")
 
@@ -62,6 +63,13 @@ def quarantine(decoded: DataFrame, batch_cols: list[str], ok_col: str = "ok") ->
     return decoded.withColumn("quarantined", F.max((~F.col(ok_col)).cast("int")).over(w) == 1)
 
 
+def store_poison(decoded: DataFrame, table: DeadLetterTable, pipeline_id: str, source: str,
+                 policy: str = "dlq_and_continue", ok_col: str = "ok") -> DataFrame:
+    """`write_poison` into a dead-letter table, as records of failed decoding; returns the good rows."""
+    return write_poison(decoded, policy, lambda bad: table.append(to_dlq_records(bad, pipeline_id, "deserialize", source)),
+                        ok_col)
+
+
 def value_encoding(value):
     text = value.cast("string")
     clean = F.is_valid_utf8(text) & (F.instr(text, "\u0000") == 0)

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import frames as fr
 from ..operators.messages import decode_json_messages
 from ..operators.poison import to_dlq_records, write_poison
 from ..sinks.dead_letter import DeadLetterTable
 from ..sinks.keyed_table import KeyedTable, require_key_constraint
-from ..sources.log import distinct_records, read_log_stream
+from ..sources.log import distinct_records, read_log, read_log_stream
 from ..sources.registry import Registry
 from ..streaming.runner import drain
 from ..streaming.workspace import job_dir
@@ -111,3 +112,37 @@ def topic_to_table_by_delivery_key(spark: SparkSession, sf_dir: str) -> DataFram
     target, _ = _run(spark, sf_dir, "kafka_delivery_key")
     return target.read().select("kafka_delivery_key", "event_id", "display_name", "tenant", "event_type",
                                 "kafka_partition", "kafka_offset")
+
+
+def reconcile(received: DataFrame, target: DataFrame, dead: DataFrame) -> DataFrame:
+    """What became of every received offset, per partition; an offset without a trace is an error.
+
+    `received` has partition, offset and event_id, `target` the table loaded
+    from it, `dead` the delivery keys of its dead letters.
+    """
+    final = target.select("event_id", F.struct("kafka_partition", "kafka_offset").alias("final"))
+    traced = (received.withColumn("delivery_key", fr.delivery_key(F.lit(TOPIC), F.col("partition"), F.col("offset")))
+              .join(dead.select("delivery_key", F.lit(True).alias("dead")), "delivery_key", "left")
+              .join(final, "event_id", "left"))
+    own = F.struct(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"))
+    fate = F.when(F.col("dead"), "dead_lettered").when(F.col("final") == own, "loaded").when(
+        F.col("final").isNotNull(), "superseded").otherwise("lost")
+    counts = traced.withColumn("fate", fate).groupBy("partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("received"),
+        *[F.count_if(F.col("fate") == name).alias(name) for name in ("loaded", "superseded", "dead_lettered", "lost")])
+    return counts.select(
+        "partition", "first_offset", "last_offset",
+        F.when(F.col("lost") == 0, F.col("received")).otherwise(
+            F.raise_error(F.format_string("partition %d: %d offsets left no trace", "partition", "lost"))).alias("received"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("received")).alias("missing"),
+        "loaded", "superseded", "dead_lettered")
+
+
+def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Runs the customer load, then accounts for every offset of the topic from the written tables."""
+    target, work = _run(spark, sf_dir, "event_id")
+    log = read_log(spark, table(sf_dir, "topic_log")).filter(F.col("topic") == TOPIC)
+    received = _decode_and_split(log, Registry.load(spark, table(sf_dir, "registry"))).select(
+        "partition", "offset", F.col("p_id").alias("event_id"))
+    dead = DeadLetterTable(spark, f"{work}/dlq", "delivery_key").read()
+    return reconcile(received, target.read(), spark.createDataFrame([], "delivery_key string") if dead is None else dead)

@@ -15,8 +15,10 @@ from ..functions import frames as fr
 from ..functions import json_values as jv
 from ..operators import schema_ops
 from ..operators.messages import decode_json_messages
-from ..operators.poison import quarantine, route, to_dlq_records
+from ..operators.poison import quarantine, route, store_poison, to_dlq_records
+from ..sinks.dead_letter import DeadLetterTable
 from ..sources.log import distinct_records, read_log
+from ..streaming.workspace import job_dir
 from .customers import (
     PAYLOAD_FIELDS, SUBJECT, TOPIC, customer_records, load_registry, table, with_payload,
 )
@@ -69,13 +71,18 @@ def latest_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
     return load_registry(spark, sf_dir).latest()
 
 
-def json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Customer messages validated against the subject's version-2 reader schema."""
+def _dead_letters(spark: SparkSession, path: str | None) -> DeadLetterTable:
+    return DeadLetterTable(spark, path or f"{job_dir(spark, 'customer-decode')}/dlq", "delivery_key")
+
+
+def json_messages(spark: SparkSession, sf_dir: str, dlq_path: str | None = None) -> DataFrame:
+    """Customer messages validated against the subject's version-2 reader schema; invalid ones are dead-lettered."""
     registry = load_registry(spark, sf_dir)
     reader_id = [i for i in registry.ids(SUBJECT, "JSON") if registry.version_of(i) == 2][0]
     reader = registry.json_schemas(SUBJECT)[reader_id]
     recs = customer_records(spark, sf_dir).filter(F.col("value").isNotNull())
     dec = with_payload(decode_json_messages(recs, registry, SUBJECT, reader_schema=reader, fields=PAYLOAD_FIELDS))
+    store_poison(dec, _dead_letters(spark, dlq_path), "crm-decode", f"kafka:{TOPIC}")
     return dec.select(
         "delivery_key", "ok",
         F.col("p_id").alias("id"), F.col("p_customer_id").alias("customer_id"),
@@ -83,16 +90,24 @@ def json_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def route_poison(spark: SparkSession, sf_dir: str, policy: str = "dlq_and_continue") -> DataFrame:
-    """Route of every customer record under a poison policy (target, dlq or skipped)."""
+def route_poison(spark: SparkSession, sf_dir: str, policy: str = "dlq_and_continue",
+                 dlq_path: str | None = None) -> DataFrame:
+    """Route of every customer record under a poison policy (target, dlq or skipped), once `dlq` rows are stored."""
     dec = _records_with_payload(spark, sf_dir, RECORD_CONTRACT)
+    store_poison(dec, _dead_letters(spark, dlq_path), "crm-route", f"kafka:{TOPIC}", policy)
     return route(dec, policy).select("delivery_key", "route")
 
 
-def quarantine_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per partition and UTC hour, one poison record quarantines the whole batch."""
+def quarantine_batch(spark: SparkSession, sf_dir: str, dlq_path: str | None = None) -> DataFrame:
+    """Per partition and UTC hour, one poison record sends the whole batch to the dead-letter table."""
     dec = _records_with_payload(spark, sf_dir, RECORD_CONTRACT).withColumn("batch_hour", fr.utc_hour_start(F.col("timestamp")))
-    return quarantine(dec, ["partition", "batch_hour"]).select("delivery_key", "partition", "batch_hour", "quarantined")
+    found = quarantine(dec, ["partition", "batch_hour"])
+    rejected = found.withColumns({
+        "passes": ~F.col("quarantined"),
+        "error_type": F.coalesce("error_type", F.lit("QuarantinedBatch")),
+        "error_message": F.coalesce("error_message", F.lit("another record of the batch failed"))})
+    store_poison(rejected, _dead_letters(spark, dlq_path), "crm-quarantine", f"kafka:{TOPIC}", ok_col="passes")
+    return found.select("delivery_key", "partition", "batch_hour", "quarantined")
 
 
 def to_dlq_records_job(spark: SparkSession, sf_dir: str) -> DataFrame:

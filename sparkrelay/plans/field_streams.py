@@ -97,6 +97,32 @@ def stream_to_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.read().select("delivery_key", "stream", "message_id", "value", "tenant")
 
 
+def store_undecodable(spark: SparkSession, path: str, dlq_path: str, checkpoint: str) -> KeyedTable:
+    """Field-stream messages whose value is no integer, each with its latest delivery, in a keyed dead-letter table."""
+    latest = ["delivery_count", "delivered_at"]
+    dlq = KeyedTable(spark, dlq_path, keys=["delivery_key"], order=latest)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        last = batch.groupBy("stream", "message_id").agg(F.max_by(
+            F.struct("fields", "consumer", "delivery_count", "delivered_at"), F.struct(*latest)).alias("d"))
+        raw = F.col("d.fields")["value"]
+        dlq.upsert(last.filter(fr.decimal_long(raw).isNull()).select(
+            fr.delivery_key(F.col("stream"), F.col("message_id")).alias("delivery_key"), "stream", "message_id",
+            F.lit("stream-to-sql").alias("pipeline_id"), F.lit("deserialize").alias("stage"), raw.alias("raw_value"),
+            "d.*"), keep_newer=True)
+
+    drain(read_table_stream(spark, path, STREAM_SCHEMA), process, checkpoint)
+    return dlq
+
+
+def stream_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dead letters of the field stream, with the raw value and the coordinates of the latest delivery."""
+    work = job_dir(spark, "stream-dead-letters")
+    dlq = store_undecodable(spark, table(sf_dir, "stream_reads"), f"{work}/dlq", f"{work}/checkpoint")
+    return dlq.read().select("delivery_key", "stream", "message_id", "stage", "raw_value", "consumer", "delivery_count",
+                             "delivered_at")
+
+
 def dedup_stream_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First delivery of each message passes; the seen set survives restarts."""
     work = job_dir(spark, "stream-dedup")

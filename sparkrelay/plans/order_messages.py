@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ..functions import frames as fr
 from ..operators.kv import stream_append
 from ..operators.messages import decode_avro_messages, decode_protobuf_messages
+from ..operators.poison import store_poison
 from ..sinks.dataset import write_dataset as write_dataset_files
+from ..sinks.dead_letter import DeadLetterTable
+from ..sinks.topic import choose_topic, topic_rows
 from ..sources.log import distinct_records, read_log
 from ..streaming.workspace import job_dir
 from .customers import load_registry, table
@@ -33,9 +36,12 @@ def decoded_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dec.withColumn("delivery_key", fr.delivery_key(F.col("topic"), F.col("partition"), F.col("offset")))
 
 
-def avro_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Decoded orders; undecodable messages flagged (they feed the dead-letter path)."""
-    return decoded_orders(spark, sf_dir).select("delivery_key", "ok", "order_id", "amount", "currency")
+def avro_messages(spark: SparkSession, sf_dir: str, dlq_path: str | None = None) -> DataFrame:
+    """Decoded orders; undecodable messages are flagged and dead-lettered."""
+    dec = decoded_orders(spark, sf_dir)
+    dlq = DeadLetterTable(spark, dlq_path or f"{job_dir(spark, 'order-decode')}/dlq", "delivery_key")
+    store_poison(dec, dlq, "orders-decode", f"kafka:{ORDERS}")
+    return dec.select("delivery_key", "ok", "order_id", "amount", "currency")
 
 
 def protobuf_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,3 +69,27 @@ def write_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
                                    max_records_per_file=10_000)
     back = spark.read.schema("order_id string, amount int, currency string").json(run_path)
     return back.withColumn("dt", F.regexp_extract(F.input_file_name(), r"dt=(\d{4}-\d{2}-\d{2})", 1))
+
+
+def orders_to_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of the order table published to a topic per status, one partition per customer; read back from the log."""
+    orders = spark.read.parquet(table(sf_dir, "orders"))
+    total = F.col("o_totalprice").try_cast("decimal(38,2)").cast("string")
+    rows = topic_rows(
+        orders,
+        topic=choose_topic(F.concat(F.lit("shop.orders."), F.when(F.col("o_orderstatus") != "", F.col("o_orderstatus"))),
+                           "shop.orders.other"),
+        key=F.concat(F.lit("cust-"), F.col("o_custkey").cast("string")),
+        value=F.to_json(F.struct(F.col("o_orderkey").alias("order_id"), total.alias("total"),
+                                 F.col("o_orderpriority").alias("priority")), {"ignoreNullFields": "false"}),
+        headers=F.array().cast("array<struct<key string, value binary>>"),
+        source_key=F.col("o_orderkey"),
+        partition=F.pmod(F.col("o_custkey"), F.lit(12)).cast("int"),
+        timestamp=F.col("o_orderdate").cast("timestamp_ntz"))
+    path = f"{job_dir(spark, 'orders-publish')}/log"
+    rows.write.parquet(path)
+    since = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return spark.read.parquet(path).select(
+        F.col("source_delivery_key").cast("bigint").alias("order_key"), "topic", "key", "partition",
+        F.floor(F.timestamp_diff("MICROSECOND", since, F.col("timestamp")) / 1000).cast("bigint").alias("timestamp_ms"),
+        "value")

@@ -2,7 +2,8 @@
 
 A registry is a small table (schema_id, subject, version, schema_type, schema,
 registered_at). Lookups by id become literal maps in the plan, so decoding a
-log never joins against it; the snapshot is bounded and checked on load.
+log never joins against it. It grows with the number of schema versions, not
+with the messages.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_REGISTRY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class RegisteredSchema:
@@ -36,9 +35,7 @@ class Registry:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Registry":
-        rows = table.select("schema_id", "subject", "version", "schema_type", "schema").limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"registry snapshot exceeds {MAX_REGISTRY_ROWS} schemas")
+        rows = table.select("schema_id", "subject", "version", "schema_type", "schema").collect()
         entries = [RegisteredSchema(int(r.schema_id), r.subject, int(r.version), r.schema_type, r.schema) for r in rows]
         return cls(table, entries)
 
