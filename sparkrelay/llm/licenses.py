@@ -44,8 +44,8 @@ def notice_words() -> dict[str, list[str]]:
     return {label: [w for w in re.split(NOT_WORD, text.lower()) if w] for label, (text, _) in NOTICES.items()}
 
 
-def rare_words(words: DataFrame, common: float) -> dict[str, float]:
-    """Inverse document frequency of each notice word that stands in at most the share `common` of all texts.
+def rarity_of_words(words: DataFrame) -> dict[str, float]:
+    """Inverse document frequency of each notice word.
 
     `words` has one array column, words. The result is no larger than the notices.
     """
@@ -54,34 +54,31 @@ def rare_words(words: DataFrame, common: float) -> dict[str, float]:
                           .alias("word")).groupBy("word").agg(F.count("*").alias("texts")))
     seen = {r.word: r.texts for r in found.collect()}
     total = seen.pop("", 0)
-    return {w: log((total + 1) / (seen.get(w, 0) + 1)) for w in every if seen.get(w, 0) <= common * total}
+    return {w: log((total + 1) / (seen.get(w, 0) + 1)) for w in every}
 
 
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common: float = 0.2,
-         least: float = 0.6) -> DataFrame:
+def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.6) -> DataFrame:
     """One row per row of `docs`: doc_id, n_words, places, notices.
 
     `places` lists (start, label) wherever the words of a phrase stand side by
     side. `notices` lists (label, start, share) of known notices: a text's
     rarest notice words are looked up in an index from word to its places in the
-    notices; each look-up proposes a start, and a notice counts when two of its
-    rare words (or its only one) agree on the start, at least the share `least`
-    of its words stand there, and so does its key phrase. Null and empty texts
-    have no words; repeated rows stay.
+    notices; each look-up proposes a start, and a notice counts when at least the
+    share `least` of its words stand there, and so does its key phrase, however
+    common the notice is. Null and empty texts have no words; repeated rows stay.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    rarity = rare_words(rows.select("words"), common)
+    rarity = rarity_of_words(rows.select("words"))
     notices = notice_words()
     names = list(notices)
     index: dict[str, list[tuple[int, int]]] = {}
     for n, name in enumerate(names):
         for place, word in enumerate(notices[name]):
-            if word in rarity:
-                index.setdefault(word, []).append((n, place))
+            index.setdefault(word, []).append((n, place))
     by_rarity = sorted(index, key=lambda w: (-rarity[w], w))
     anchors = F.slice(F.array_intersect(F.array(*map(F.lit, by_rarity)).cast("array<string>"), F.col("words")), 1, RARE_WORDS)
     postings = F.create_map(*[x for w in by_rarity for x in (F.lit(w), F.array(*[
-        F.struct(F.lit(n).alias("notice"), F.lit(p).alias("place")) for n, p in index[w]]))]) if index else None
+        F.struct(F.lit(n).alias("notice"), F.lit(p).alias("place")) for n, p in index[w]]))])
 
     license_at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get(F.col("words"), i) == "license")
     parts = {label: phrase.split(" ")[:-1] for label, phrase in PHRASES.items()}
@@ -91,28 +88,26 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common
 
     def standing(name: str, at: Column) -> Column:
         """The notice with the share of its words that stand from `at` on; null if it is not there."""
-        words, rare = notices[name], [i for i, w in enumerate(notices[name]) if w in rarity]
+        words = notices[name]
         same = [F.coalesce(F.when(at + i >= 0, F.get(F.col("words"), at + i)) == w, F.lit(False)).cast("int")
                 for i, w in enumerate(words)]
         share = sum(same) / F.lit(float(len(words)))
         near = F.array_join(F.slice(F.col("words"), F.greatest(at, F.lit(0)) + 1, len(words)), " ")
-        return F.when((sum(same[i] for i in rare) >= min(2, len(rare))) & near.contains(NOTICES[name][1]) & (share >= least),
+        return F.when(near.contains(NOTICES[name][1]) & (share >= least),
                       F.struct(F.lit(name).alias("label"), at.alias("start"), share.alias("share")))
 
     def confirm(c: Column) -> Column:
-        return F.coalesce(*[F.when(c["notice"] == n, standing(name, c["at"])) for n, name in enumerate(names)
-                            if any(w in rarity for w in notices[name])])
+        return F.coalesce(*[F.when(c["notice"] == n, standing(name, c["at"])) for n, name in enumerate(names)])
 
     rows = rows.withColumn("license_at", F.when(F.array_contains("words", "license"), license_at))
-    found = F.array().cast("array<struct<label:string,start:int,share:double>>")
-    if index:
-        rows = rows.withColumn("anchors", anchors).withColumn("starts", F.when(F.size("anchors") > 0, F.array_distinct(
-            F.flatten(F.transform(
-                F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
-                         lambda x: F.array_contains(F.col("anchors"), x["word"])),
-                lambda x: F.transform(F.element_at(postings, x["word"]), lambda p: F.struct(
-                    p["notice"].alias("notice"), (x["i"] - p["place"]).alias("at"))))))))
-        found = F.coalesce(F.array_compact(F.transform("starts", confirm)), found)
+    rows = rows.withColumn("anchors", anchors).withColumn("starts", F.when(F.size("anchors") > 0, F.array_distinct(
+        F.flatten(F.transform(
+            F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
+                     lambda x: F.array_contains(F.col("anchors"), x["word"])),
+            lambda x: F.transform(F.element_at(postings, x["word"]), lambda p: F.struct(
+                p["notice"].alias("notice"), (x["i"] - p["place"]).alias("at"))))))))
+    found = F.coalesce(F.array_compact(F.transform("starts", confirm)),
+                       F.array().cast("array<struct<label:string,start:int,share:double>>"))
     return rows.select("doc_id", F.size("words").cast("long").alias("n_words"),
                        F.coalesce(places, F.array().cast("array<struct<start:int,label:string>>")).alias("places"),
                        found.alias("notices"))

@@ -210,6 +210,13 @@ def test_license_scan(spark):
         assert got[i].n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").replace("LICENSE", "license").lower()))
 
 
+def test_common_notices_are_found(spark):
+    names = ["mit-text", "isc", "bsd"]
+    text = [f"{t} {licenses.NOTICES[names[i % 3]][0]}" for i, t in enumerate(sentences(30))]
+    got = {r.doc_id: r for r in licenses.scan(docs(spark, text)).collect()}
+    assert all([n.label for n in got[i].notices] == [names[i % 3]] for i in range(30))
+
+
 def test_fingerprint_likeness(spark, tmp_path):
     texts = sentences(40, size=120) + [None, "", "é"]
     docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
