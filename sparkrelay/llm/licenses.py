@@ -30,7 +30,6 @@ NOTICES = {
 }
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-RARE_WORDS = 6
 
 
 def words_of(text: Column) -> Column:
@@ -61,11 +60,13 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least:
     """One row per row of `docs`: doc_id, n_words, places, notices.
 
     `places` lists (start, label) wherever the words of a phrase stand side by
-    side. `notices` lists (label, start, share) of known notices: a text's
-    rarest notice words are looked up in an index from word to its places in the
-    notices; each look-up proposes a start, and a notice counts when at least the
-    share `least` of its words stand there, and so does its key phrase, however
-    common the notice is. Null and empty texts have no words; repeated rows stay.
+    side. `notices` lists (label, start, share) of known notices: a notice counts
+    when at least the share `least` of its words stand in place from the start
+    on, and so does its key phrase, however common the notice is. Each notice has
+    its rarest words in an index from word to place, one more than may be
+    missing, so every notice that counts has one of them in place and is found
+    by looking up the words of the texts with its key phrase. Null and empty
+    texts have no words; repeated rows stay.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
     rarity = rarity_of_words(rows.select("words"))
@@ -73,11 +74,11 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least:
     names = list(notices)
     index: dict[str, list[tuple[int, int]]] = {}
     for n, name in enumerate(names):
-        for place, word in enumerate(notices[name]):
-            index.setdefault(word, []).append((n, place))
-    by_rarity = sorted(index, key=lambda w: (-rarity[w], w))
-    anchors = F.slice(F.array_intersect(F.array(*map(F.lit, by_rarity)).cast("array<string>"), F.col("words")), 1, RARE_WORDS)
-    postings = F.create_map(*[x for w in by_rarity for x in (F.lit(w), F.array(*[
+        words = notices[name]
+        missing = sum(count / len(words) >= least for count in range(len(words)))
+        for place in sorted(range(len(words)), key=lambda i: (-rarity[words[i]], i))[:missing + 1]:
+            index.setdefault(words[place], []).append((n, place))
+    postings = F.create_map(*[x for w in index for x in (F.lit(w), F.array(*[
         F.struct(F.lit(n).alias("notice"), F.lit(p).alias("place")) for n, p in index[w]]))])
 
     license_at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.get(F.col("words"), i) == "license")
@@ -97,15 +98,19 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least:
                       F.struct(F.lit(name).alias("label"), at.alias("start"), share.alias("share")))
 
     def confirm(c: Column) -> Column:
-        return F.coalesce(*[F.when(c["notice"] == n, standing(name, c["at"])) for n, name in enumerate(names)])
+        at = F.floor(c / len(names)).cast("int")
+        return F.coalesce(*[F.when(F.pmod(c, F.lit(len(names))) == n, standing(name, at)) for n, name in enumerate(names)])
 
     rows = rows.withColumn("license_at", F.when(F.array_contains("words", "license"), license_at))
-    rows = rows.withColumn("anchors", anchors).withColumn("starts", F.when(F.size("anchors") > 0, F.array_distinct(
-        F.flatten(F.transform(
-            F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
-                     lambda x: F.array_contains(F.col("anchors"), x["word"])),
-            lambda x: F.transform(F.element_at(postings, x["word"]), lambda p: F.struct(
-                p["notice"].alias("notice"), (x["i"] - p["place"]).alias("at"))))))))
+    rows = rows.withColumn("plain", F.array_join("words", " ")).withColumn("named", F.array_compact(F.array(*[
+        F.when(F.col("plain").contains(NOTICES[name][1]), F.lit(n)) for n, name in enumerate(names)])))
+    # A start and its notice as one number, which array_distinct can hash.
+    rows = rows.withColumn("starts", F.when(F.size("named") > 0, F.array_distinct(F.flatten(F.transform(
+        F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
+                 lambda x: F.array_contains(F.array(*map(F.lit, index)), x["word"])),
+        lambda x: F.transform(
+            F.filter(F.element_at(postings, x["word"]), lambda p: F.array_contains(F.col("named"), p["notice"])),
+            lambda p: (x["i"] - p["place"]).cast("long") * len(names) + p["notice"]))))))
     found = F.coalesce(F.array_compact(F.transform("starts", confirm)),
                        F.array().cast("array<struct<label:string,start:int,share:double>>"))
     return rows.select("doc_id", F.size("words").cast("long").alias("n_words"),

@@ -217,6 +217,17 @@ def test_common_notices_are_found(spark):
     assert all([n.label for n in got[i].notices] == [names[i % 3]] for i in range(30))
 
 
+def test_every_notice_of_a_text_is_found(spark):
+    notices = {name: text for name, (text, _) in licenses.NOTICES.items()}
+    prose = "domain charge person copy binary software unencumbered mozilla redistribution obtaining"
+    shortened = notices["isc"].replace("any purpose", "any")
+    text = [" ".join(notices.values()), f"{prose} {notices['cc-by-nc-4.0']} {prose}", f"{prose} {shortened}"] + sentences(40)
+    got = {r.doc_id: {n.label: n for n in r.notices} for r in licenses.scan(docs(spark, text)).collect()}
+    assert set(got[0]) == set(notices) and all(n.share == 1 for n in got[0].values())
+    assert set(got[1]) == {"cc-by-nc-4.0"} and got[1]["cc-by-nc-4.0"].start == 10
+    assert set(got[2]) == {"isc"} and (got[2]["isc"].start, got[2]["isc"].share) == (10, 0.6)
+
+
 def test_fingerprint_likeness(spark, tmp_path):
     texts = sentences(40, size=120) + [None, "", "é"]
     docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
