@@ -1,4 +1,4 @@
-"""Personal data, and the words around it that give it away."""
+"""Personal data, and the words of the same texts that give it away."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ PATTERNS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
 KINDS = [*PATTERNS, "term"]
-CONTEXT = 64
-TERM_EDGE = r"[\s.,;:!?]+"
+WORD = r"(?<!\S)\p{L}{4,}(?=[.,;:!?]*(?:\s|$))"
+#: So many text keys at most are sent to every executor.
+FEW_TEXTS = 500_000
 IP_VALUE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 
 
@@ -31,24 +32,16 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(kind: str) -> Column:
-    """The matches of a kind in order, each with the text next to it."""
-    def gap(i: Column) -> Column:
-        return F.get(F.col(f"{kind}_gaps"), i)
+    """The matches of a kind in order, each with the length of the text since the one before."""
     return F.transform(f"{kind}_values", lambda value, i: F.struct(
-        F.lit(kind).alias("kind"), i.alias("nth"), value.alias("value"), F.length(gap(i)).alias("gap"),
-        F.right(gap(i), F.lit(CONTEXT + 1)).alias("before"), F.left(gap(i + 1), F.lit(CONTEXT + 1)).alias("after")))
-
-
-def _whole_words(part: str, cut: str) -> Column:
-    return F.when(F.length(part) > CONTEXT, F.regexp_replace(part, cut, "")).otherwise(F.col(part))
+        F.lit(kind).alias("kind"), i.alias("nth"), value.alias("value"),
+        F.length(F.get(F.col(f"{kind}_gaps"), i)).alias("gap")))
 
 
 def base_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every match: doc_id, text_key, kind, start, end (exclusive, code points), value, before, after.
+    """Every match: doc_id, text_key, kind, start, end (exclusive, code points), value.
 
-    A row without any match has one line with null kind. `before` and `after` are up to
-    `CONTEXT` characters next to the match, whole words only. Starts are sums of the
-    lengths before them, taken over the matches alone, so no text is shuffled.
+    Starts are sums of the lengths before them, taken over the matches alone, so no text is shuffled.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     has_digit = F.col("text").rlike("[0-9]")
@@ -65,52 +58,76 @@ def base_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     hits = (spans.filter("kind is not null").dropDuplicates(["doc_id", "text_key", "kind", "nth"])
             .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(one))
             .filter(_is_valid(F.col("kind"), F.col("value"))))
-    return hits.select("doc_id", "text_key", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value",
-                       _whole_words("before", r"^\S*").alias("before"), _whole_words("after", r"\S*$").alias("after"))
+    return hits.select("doc_id", "text_key", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value")
+
 
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
-def _terms(text: Column) -> Column:
-    return F.split(F.lower(text), TERM_EDGE)
 
+def _name(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
 
-def _near_terms(spans: DataFrame) -> DataFrame:
-    """Words of letters next to a match, with their places."""
-    def total(texts: Column) -> Column:
-        return F.aggregate(texts, F.lit(0), lambda n, w: n + F.length(w))
 
-    def placed(part: str, origin: Column) -> Column:
-        words, gaps = F.col(f"{part}_words"), F.col(f"{part}_gaps")
-        return F.transform(words, lambda w, i: F.struct(
-            w.alias("word"), (origin + total(F.slice(words, 1, i)) + total(F.slice(gaps, 1, i + 1))).alias("start")))
-    word = r"(?<!\S)\p{L}{4,}(?=[.,;:!?]*(?:\s|$))"
-    for part in ("before", "after"):
-        spans = (spans.withColumn(f"{part}_words", F.regexp_extract_all(part, F.lit(word), F.lit(0)))
-                 .withColumn(f"{part}_gaps", F.split(part, word, -1)))
-    near = F.concat(placed("before", F.col("start") - F.length("before")), placed("after", F.col("end")))
-    return (spans.select("doc_id", "text_key", "kind", "value", F.explode(near).alias("t"))
-            .select("doc_id", "text_key", "kind", "value", F.lower("t.word").alias("term"),
-                    F.col("t.start").cast("long").alias("start"), (F.col("t.start") + F.length("t.word")).cast("long").alias("end")))
+def _names(text: str) -> Column:
+    """The different words of a text, as hashes."""
+    return F.explode(F.array_distinct(F.transform(_words(text), _name))).alias("name")
 
 
-def revealing_terms(near: DataFrame, docs: DataFrame, text_col: str, threshold: float, support: int) -> DataFrame:
-    """(kind, value, term, disclosure) of words that give a protected value away.
+def revealing_terms(spans: DataFrame, texts: DataFrame, threshold: float, support: int) -> tuple[DataFrame, DataFrame]:
+    """The different texts that hold a repeated value (text_key, text), and their revealing words (text_key, name, disclosure).
 
-    Disclosure is the pointwise mutual information of word and value over the
-    corpus, as a share of the information in the value: 1 when the word stands in no other text.
+    `texts` has text_key and text. Disclosure is the pointwise
+    mutual information of word and value over the corpus, as a share of the
+    information in the value: 1 when the word stands in no other text. A word in
+    more texts than `most` cannot reach the threshold even if it stands beside
+    the value each time, so it is left out before words and values are paired.
     """
-    total = docs.count()
-    candidates = near.select(F.xxhash64("term").alias("name")).distinct()
-    spread = (docs.select(F.explode(F.array_distinct(F.transform(
-        _terms(F.coalesce(F.col(text_col), F.lit(""))), lambda w: F.xxhash64(w)))).alias("name"))
-        .groupBy("name").agg(F.count("*").alias("texts")).join(candidates, "name", "left_semi"))
-    values = near.groupBy("kind", "value").agg(F.countDistinct("text_key").alias("own")).filter(F.col("own") >= support)
-    pairs = (near.groupBy("kind", "value", "term").agg(F.countDistinct("text_key").alias("both"))
-             .filter(F.col("both") >= support).join(values, ["kind", "value"]))
-    information = F.log(F.lit(float(total)) / F.col("own"))
-    shared = F.log(F.col("both") * float(total) / (F.col("own") * F.greatest("texts", "both")))
-    return (pairs.withColumn("name", F.xxhash64("term")).join(spread, "name")
-            .withColumn("disclosure", F.when(information > 0, shared / information).otherwise(0.0))
-            .filter(F.col("disclosure") >= threshold).select("kind", "value", "term", "disclosure"))
+    total = float(texts.count())
+    holders = cut_lineage(spans.select("text_key", "kind", "value").distinct())
+    values = cut_lineage(holders.groupBy("kind", "value").agg(F.count("*").alias("own")).filter(F.col("own") >= support))
+    most = F.col("own") * F.pow(total / F.col("own"), F.lit(1 - threshold)) * 1.001
+    holders = cut_lineage(holders.join(values, ["kind", "value"]).withColumn("most", most))
+    highest = holders.agg(F.max("most")).first()[0] or 0.0
+
+    keys = cut_lineage(holders.select("text_key").distinct())
+    held = cut_lineage(texts.join(F.broadcast(keys) if keys.count() <= FEW_TEXTS else keys, "text_key", "left_semi").distinct())
+    spread = cut_lineage(texts.select(_names("text")).groupBy("name").agg(F.count("*").alias("texts"))
+                         .filter(F.col("texts").between(support, highest)))
+    words = held.select("text_key", _names("text")).join(spread, "name")
+    pairs = cut_lineage(words.join(holders, "text_key").filter("texts <= most"))
+
+    information = F.log(total / F.col("own"))
+    shared = F.log(F.col("both") * total / (F.col("own") * F.col("texts")))
+    terms = cut_lineage(pairs.groupBy("kind", "value", "name", "own", "texts").agg(F.count("*").alias("both"))
+                        .filter(F.col("both") >= support)
+                        .withColumn("disclosure", F.when(information > 0, shared / information).otherwise(0.0))
+                        .filter(F.col("disclosure") >= threshold).select("kind", "value", "name", "disclosure"))
+    return held, (pairs.join(terms, ["kind", "value", "name"]).groupBy("text_key", "name")
+                  .agg(F.max("disclosure").alias("disclosure")))
+
+
+def term_places(held: DataFrame, terms: DataFrame, spans: DataFrame) -> DataFrame:
+    """Every place of a text's revealing words outside its matches: text_key, start, end, value, disclosure."""
+    known = terms.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("name", "disclosure"))).alias("known"))
+    before = Window.partitionBy("text_key").orderBy("nth")
+    words = (held.join(known, "text_key").withColumn("gaps", F.split("text", WORD, -1))
+             .select("text_key", F.posexplode(F.transform(_words("text"), lambda w, i: F.struct(
+                 F.length(F.get("gaps", i)).alias("gap"), F.length(w).alias("length"),
+                 F.element_at("known", _name(w)).alias("disclosure"),
+                 F.when(F.element_at("known", _name(w)).isNotNull(), F.lower(w)).alias("value")))).alias("nth", "w"))
+             .select("text_key", "nth", "w.*").withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before))
+             .filter("disclosure is not null")
+             .select("text_key", (F.col("end") - F.col("length")).alias("start"), "end", "value", "disclosure"))
+    matches = (spans.select("text_key", "start", "end").distinct()
+               .join(terms.select("text_key").distinct(), "text_key", "left_semi"))
+    by_start = Window.partitionBy("text_key").orderBy("start")
+    is_match = F.col("value").isNull()
+    return (words.unionByName(matches, allowMissingColumns=True)
+            .withColumn("last", F.max(F.when(is_match, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0)))
+            .withColumn("next", F.min(F.when(is_match, F.col("start"))).over(by_start.rangeBetween(0, Window.unboundedFollowing)))
+            .filter(~is_match & (F.coalesce("last", F.lit(0)) <= F.col("start")) & (F.coalesce("next", "end") >= F.col("end")))
+            .drop("last", "next"))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9,
@@ -118,15 +135,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per row of `docs`: doc_id, text_key and spans, an array of (start, rank, kind, end, value, disclosure).
 
     E-mail and IP addresses, card and phone numbers are found by pattern and
-    check digits. A word next to one is added as `term` when the corpus shows,
-    in at least `support` different texts, that it gives the value away by
-    `threshold` or more. Null texts are empty; repeated rows get the same spans each.
+    check digits. Every place of a word in the same text is added as `term` when
+    the corpus shows, in at least `support` different texts, that the word gives
+    the value away by `threshold` or more. Null texts are empty; repeated rows get the same spans each.
     """
     spans = cut_lineage(base_spans(docs, id_col, text_col))
-    near = cut_lineage(_near_terms(spans))
-    terms = revealing_terms(near, docs, text_col, threshold, support)
-    added = (near.join(terms, ["kind", "value", "term"]).groupBy("doc_id", "text_key", "start", "end")
-             .agg(F.max("disclosure").alias("disclosure"), F.min("term").alias("value")).withColumn("kind", F.lit("term")))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    held, terms = revealing_terms(spans, docs.select(F.xxhash64(text).alias("text_key"), text.alias("text")), threshold, support)
+    places = cut_lineage(term_places(held, cut_lineage(terms), spans))
+    added = spans.select("doc_id", "text_key").distinct().join(places, "text_key").withColumn("kind", F.lit("term"))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     every = (spans.select("doc_id", "text_key", "start", "end", F.lit(1.0).alias("disclosure"), "value", "kind")
              .unionByName(added)

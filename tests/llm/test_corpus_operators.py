@@ -198,6 +198,18 @@ def test_personal_data(spark):
     assert clean[1] == "card [CARD] call [PHONE]." and clean[2] == "é  [EMAIL] now"
 
 
+def terms_of(spark, text):
+    got = personal_data.find_personal_data(docs(spark, text)).collect()
+    return {r.doc_id: [text[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"] for r in got}
+
+
+def test_revealing_words_anywhere_in_the_text(spark):
+    # Names and addresses are invented.
+    far = " ".join(WORDS * 5)
+    got = terms_of(spark, [f"Zorblat {far} q@w.example {far} zorblat", f"{far} zorblat {far} q@w.example", *sentences(40), far])
+    assert got[0] == ["Zorblat", "zorblat"] and got[1] == ["zorblat"] and not any(got[i] for i in range(2, 43))
+
+
 def test_license_scan(spark):
     text = ["Under the MIT License; mit\nlicense", "Licensed under the Apache License, Version 2.0.", None, "LICENSE",
             "Licensed under CC BY-NC 4.0", "İ general public license"] + sentences(40)
