@@ -77,13 +77,13 @@ def _names(text: str) -> Column:
 def revealing_terms(spans: DataFrame, texts: DataFrame, threshold: float, support: int) -> tuple[DataFrame, DataFrame]:
     """The different texts that hold a repeated value (text_key, text), and their revealing words (text_key, name, disclosure).
 
-    `texts` has text_key and text. Disclosure is the pointwise
+    `texts` has text_key and text; copies count once. Disclosure is the pointwise
     mutual information of word and value over the corpus, as a share of the
     information in the value: 1 when the word stands in no other text. A word in
     more texts than `most` cannot reach the threshold even if it stands beside
     the value each time, so it is left out before words and values are paired.
     """
-    total = float(texts.count())
+    total = float(texts.select("text_key").distinct().count())
     holders = cut_lineage(spans.select("text_key", "kind", "value").distinct())
     values = cut_lineage(holders.groupBy("kind", "value").agg(F.count("*").alias("own")).filter(F.col("own") >= support))
     most = F.col("own") * F.pow(total / F.col("own"), F.lit(1 - threshold)) * 1.001
@@ -92,7 +92,7 @@ def revealing_terms(spans: DataFrame, texts: DataFrame, threshold: float, suppor
 
     keys = cut_lineage(holders.select("text_key").distinct())
     held = cut_lineage(texts.join(F.broadcast(keys) if keys.count() <= FEW_TEXTS else keys, "text_key", "left_semi").distinct())
-    spread = cut_lineage(texts.select(_names("text")).groupBy("name").agg(F.count("*").alias("texts"))
+    spread = cut_lineage(texts.distinct().select(_names("text")).groupBy("name").agg(F.count("*").alias("texts"))
                          .filter(F.col("texts").between(support, highest)))
     words = held.select("text_key", _names("text")).join(spread, "name")
     pairs = cut_lineage(words.join(holders, "text_key").filter("texts <= most"))

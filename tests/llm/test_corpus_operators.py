@@ -210,6 +210,12 @@ def test_revealing_words_anywhere_in_the_text(spark):
     assert got[0] == ["Zorblat", "zorblat"] and got[1] == ["zorblat"] and not any(got[i] for i in range(2, 43))
 
 
+def test_copies_do_not_hide_revealing_words(spark):
+    # Names and addresses are invented.
+    got = terms_of(spark, ["the zorblat q@w.example", *["a zorblat q@w.example"] * 50, *sentences(100)])
+    assert all(got[i] == ["zorblat"] for i in range(51)) and not any(got[i] for i in range(51, 151))
+
+
 def test_license_scan(spark):
     text = ["Under the MIT License; mit\nlicense", "Licensed under the Apache License, Version 2.0.", None, "LICENSE",
             "Licensed under CC BY-NC 4.0", "İ general public license"] + sentences(40)
