@@ -15,7 +15,8 @@ PATTERNS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 }
 KINDS = [*PATTERNS, "term"]
-WORD = r"(?<!\S)\p{L}{4,}(?=[.,;:!?]*(?:\s|$))"
+#: Letters and digits, joined by single hyphens, apostrophes and the signs of user names and addresses.
+WORD = r"[\p{L}\p{M}\p{N}]++(?:[-'._@\u2010\u2011\u2019][\p{L}\p{M}\p{N}]++)*+"
 #: So many text keys at most are sent to every executor.
 FEW_TEXTS = 500_000
 IP_VALUE = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"

@@ -216,6 +216,14 @@ def test_copies_do_not_hide_revealing_words(spark):
     assert all(got[i] == ["zorblat"] for i in range(51)) and not any(got[i] for i in range(51, 151))
 
 
+def test_revealing_words_of_any_form(spark):
+    # Names, numbers and addresses are invented.
+    names = ["Kim", "Ana-Lena", "O'Brel", "zor_7", "48213"]
+    text = [f'the ({names[0]}) "{names[1]}" [{names[2]}], {names[3]}: {names[4]}. q@w.example {end}' for end in ("over", "under")]
+    got = terms_of(spark, text + sentences(60))
+    assert got[0] == got[1] == names
+
+
 def test_license_scan(spark):
     text = ["Under the MIT License; mit\nlicense", "Licensed under the Apache License, Version 2.0.", None, "LICENSE",
             "Licensed under CC BY-NC 4.0", "İ general public license"] + sentences(40)
