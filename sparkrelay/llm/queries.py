@@ -1,4 +1,4 @@
-"""Ready jobs over a folder of tables; each reads `documents` whole and returns one row per document."""
+"""Ready jobs over a folder of tables; each reads `documents` whole."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrelay.llm import (
-    bpe, exact_dedup, language_id, licenses, mixing, personal_data, simhash, token_counts, toxicity,
+    bpe, exact_dedup, language_id, licenses, mixing, personal_data, phrases, simhash, token_counts, toxicity,
 )
 from sparkrelay.llm.neighbours import with_next_by_id
 from sparkrelay.llm.weighted_fingerprints import fingerprints, likeness
@@ -129,3 +129,8 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
         listed(named).alias("base_labels"), listed(F.concat(named, noticed)).alias("labels"),
         F.greatest(share, F.when(F.size("places") > 0, 0.5).otherwise(0.0)).alias("score"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return phrases.collocations(documents(spark, folder))
