@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrelay.llm import (
-    bpe, exact_dedup, language_id, licenses, mixing, personal_data, phrases, simhash, token_counts, toxicity,
+    bpe, exact_dedup, language_id, licenses, mixing, personal_data, phrases, ranked_search, simhash, token_counts,
+    toxicity,
 )
 from sparkrelay.llm.neighbours import with_next_by_id
 from sparkrelay.llm.weighted_fingerprints import fingerprints, likeness
@@ -134,3 +135,8 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of each language."""
     return phrases.collocations(documents(spark, folder))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that rank highest for each benchmark item."""
+    return ranked_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
