@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrelay.llm import (
-    bpe, exact_dedup, language_id, licenses, mixing, personal_data, phrases, ranked_search, simhash, token_counts,
-    toxicity,
+    bpe, exact_dedup, language_id, licenses, mixing, personal_data, phrases, ranked_search,
+    shingle_join, simhash, token_counts, toxicity,
 )
 from sparkrelay.llm.neighbours import with_next_by_id
 from sparkrelay.llm.weighted_fingerprints import fingerprints, likeness
@@ -140,3 +140,8 @@ def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that rank highest for each benchmark item."""
     return ranked_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def group_alike_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return shingle_join.alike_groups(documents(spark, folder))
