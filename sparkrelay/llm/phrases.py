@@ -24,13 +24,14 @@ LEAST = 10
 SHARE = 50
 TOP = 2000
 #: Words a task counts before it hands its stripes on; bounds the memory of a Python worker.
-CHUNK = 1 << 20
+CHUNK = 1 << 21
 #: Prefixes above this share of a sample are spread over `SLICES` tasks by next word: at most 1 / HOT_SHARE of them.
 HOT_SHARE, SAMPLE, SLICES = 1 / 500, 200, 64
 
 STOP = b"\xff"  # never part of UTF-8
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + STOP * 10)
-STRIPE = "lang string, prefix string, next string, n long"
+#: `entries` packs a counter: words joined by spaces, each followed by a tab and its count unless that is 1.
+STRIPE = "lang string, prefix string, entries string"
 
 
 def words_and_stops(text: bytes | None) -> list[bytes]:
@@ -54,14 +55,14 @@ class Stripes:
         self.size += len(words)
 
     def batches(self) -> Iterator[pa.RecordBatch]:
-        """Rows of `STRIPE`. A word alone is a prefix without next word, and so is "", which counts all words."""
+        """Rows of `STRIPE`. A word alone has a single entry without a word, and so has "", which counts all words."""
         words = pa.array([b"", *list(self.ids)[1:]], pa.binary()).view(pa.string())
         for lang, texts in self.texts.items():
             ids = np.concatenate(texts)
             single = np.bincount(ids)
             single[0] = single[1:].sum()
             seen = np.flatnonzero(single)
-            yield from _rows(lang, words.take(pa.array(seen)), None, single[seen])
+            yield from _rows(lang, words.take(pa.array(seen)), np.arange(len(seen) + 1), words.take(pa.array(seen * 0)), single[seen])
             first, second, third = ids[:-2], ids[1:-1], ids[2:]
             there = (first > 0) & (second > 0)
             pairs, pair = np.unique(first[there] * len(words) + second[there], return_inverse=True)
@@ -69,13 +70,14 @@ class Stripes:
             first, second = np.divmod(pairs, len(words))
             pair, third = np.divmod(entries, len(words))
             prefix = pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(second)), " ")
-            yield from _rows(lang, prefix.take(pa.array(pair)), words.take(pa.array(third)), n)
+            yield from _rows(lang, prefix, np.searchsorted(pair, np.arange(len(pairs) + 1)), words.take(pa.array(third)), n)
 
 
-def _rows(lang: str, prefix: pa.Array, following: pa.Array | None, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    following = pa.array([""]).take(pa.array(np.zeros(len(n), np.int64))) if following is None else following
-    table = pa.table({"lang": pa.array([lang]).take(pa.array(np.zeros(len(n), np.int64))), "prefix": prefix,
-                      "next": following, "n": pa.array(n, pa.int64())})
+def _rows(lang: str, prefix: pa.Array, starts: np.ndarray, following: pa.Array, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    counted = pc.binary_join_element_wise(following, pa.array(n).cast(pa.string()), "\t")
+    entries = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pc.if_else(pa.array(n > 1), counted, following))
+    table = pa.table({"lang": pa.array([lang]).take(pa.array(np.zeros(len(prefix), np.int64))), "prefix": prefix,
+                      "entries": pc.binary_join(entries, " ")})
     return iter(table.to_batches(max_chunksize=1 << 16))
 
 
@@ -90,35 +92,58 @@ def _task_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from stripes.batches()
 
 
+def _entries(stripes: DataFrame, *kept: str) -> DataFrame:
+    """One row per next word of every stripe: the `kept` columns, next, n."""
+    entry = F.split("entry", "\t")
+    return (stripes.select(*kept, F.explode(F.split("entries", " ")).alias("entry"))
+            .select(*kept, entry[0].alias("next"), F.coalesce(F.get(entry, F.lit(1)).cast("long"), F.lit(1)).alias("n")))
+
+
 def _common_prefixes(rows: DataFrame) -> list[str]:
     """Word pairs that fill more than `HOT_SHARE` of a sample. They decide where counts are added, never the counts."""
-    found = (rows.limit(SAMPLE).mapInArrow(_task_stripes, STRIPE).filter("next != '' or prefix = ''")
-             .groupBy("prefix").agg(F.sum("n").alias("n")))
+    found = (_entries(rows.limit(SAMPLE).mapInArrow(_task_stripes, STRIPE), "prefix")
+             .filter((F.instr("prefix", " ") > 0) | (F.col("prefix") == "")).groupBy("prefix").agg(F.sum("n").alias("n")))
     total = F.max(F.when(F.col("prefix") == "", F.col("n"))).over(Window.partitionBy())
     common = found.withColumn("total", total).filter((F.col("prefix") != "") & (F.col("n") > F.col("total") * HOT_SHARE))
     return [r.prefix for r in common.select("prefix").collect()]
 
 
+def _slices() -> Column:
+    """The entries of a stripe dealt over `SLICES` parts by next word."""
+    def part(p: Column) -> Column:
+        own = F.filter(F.split("entries", " "), lambda e: F.pmod(F.xxhash64(F.substring_index(e, "\t", 1)), F.lit(SLICES)) == p)
+        return F.struct(p.alias("part"), F.when(F.size(own) > 0, F.array_join(own, " ")).alias("entries"))
+
+    return F.filter(F.transform(F.sequence(F.lit(0), F.lit(SLICES - 1)), part), lambda s: s["entries"].isNotNull())
+
+
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST) -> DataFrame:
     """lang, phrase, n for every phrase of one to three words that occurs at least `least` times in its language.
 
     The phrase "" counts all words of a language. Occurrences lie within pieces
     of text without `.,;:!?` or line breaks and may overlap.
+
+    Stripes are shuffled once, by prefix; the stripes of very common prefixes
+    are dealt over several tasks by next word and their totals added up at the end.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    stripes, keys, spread = rows.mapInArrow(_task_stripes, STRIPE), ["lang", "prefix"], F.lit(False)
     common = _common_prefixes(rows)
-    part = F.when(F.col("prefix").isin(common), F.pmod(F.xxhash64("next"), F.lit(SLICES))).otherwise(0) if common else F.lit(0)
-    keys = ["lang", "prefix", "part"]
-    merged = (rows.mapInArrow(_task_stripes, STRIPE).withColumn("part", part).repartition(*keys)
-              .groupBy(*keys, "next").agg(F.sum("n").alias("n")))
-    entry = F.when((F.col("n") >= least) & (F.col("next") != ""), F.struct("next", "n"))
-    stripes = cut_lineage(
-        merged.groupBy(*keys).agg(F.sum("n").alias("total"), F.collect_list(entry).alias("entries"))
-        .filter((F.col("total") >= least) | (F.col("prefix") == "") | F.col("prefix").isin(common)))
-    totals = (stripes.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("total").alias("n"))
+    if common:
+        spread = F.col("prefix").isin(common)
+        whole = F.array(F.struct(F.lit(0).alias("part"), F.col("entries")))
+        stripes = (stripes.select("lang", "prefix", F.explode(F.when(spread, _slices()).otherwise(whole)).alias("s"))
+                   .select("lang", "prefix", "s.*"))
+        keys.append("part")
+    merged = _entries(stripes.repartition(*keys), *keys).groupBy(*keys, "next").agg(F.sum("n").alias("n"))
+    frequent = F.when((F.col("n") >= least) & (F.col("next") != ""), F.struct("next", "n"))
+    found = cut_lineage(
+        merged.groupBy(*keys).agg(F.sum("n").alias("total"), F.collect_list(frequent).alias("longer"))
+        .filter((F.col("total") >= least) | (F.col("prefix") == "") | spread))
+    totals = (found.groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("total").alias("n"))
               .filter((F.col("n") >= least) | (F.col("phrase") == "")))
-    longer = (stripes.select("lang", "prefix", F.explode("entries").alias("e"))
+    longer = (found.select("lang", "prefix", F.explode("longer").alias("e"))
               .select("lang", F.concat_ws(" ", "prefix", "e.next").alias("phrase"), "e.n"))
     return totals.unionByName(longer)
 
