@@ -22,7 +22,7 @@ from ..streaming.workspace import ship_package
 
 ERROR_TOMBSTONE = "TombstoneRecord"
 ERROR_FRAME = "DeserializationError"
-ERROR_SCHEMA = "SchemaResolutionError"
+ERROR_SCHEMA = "UnknownSchemaError"
 ERROR_VALIDATION = "SchemaValidationError"
 ERROR_BINDING = "BindingMismatchError"
 
@@ -59,7 +59,7 @@ def decode_json_messages(records: DataFrame, registry: Registry, subject: str,
         (~known, ERROR_SCHEMA, f"schema id is not a JSON schema of {subject}"),
         (F.col("_text").isNull(), ERROR_FRAME, "payload is not valid utf-8"),
         (F.col("doc").isNull(), ERROR_FRAME, "invalid JSON payload"),
-        (jv.kind_of(F.col("kinds"), "_root") != "object", ERROR_FRAME, "payload is not a JSON object"),
+        (jv.kind_of(F.col("kinds"), "_root") != "object", ERROR_VALIDATION, "payload is not a JSON object"),
         (~valid, ERROR_VALIDATION, "payload failed schema validation"),
     ]))
     return df.withColumns({

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import frames as fr
@@ -78,7 +78,7 @@ def value_encoding(value):
     return enc, data
 
 
-def to_dlq_records(poison: DataFrame, pipeline_id: str, stage: str, source: str) -> DataFrame:
+def to_dlq_records(poison: DataFrame, pipeline_id: str, stage: str | Column, source: str) -> DataFrame:
     """Dead-letter rows with coordinates, checkpoint and a safe encoding of the raw value."""
     enc, data = value_encoding(F.col("value"))
     return poison.select(

@@ -9,12 +9,15 @@ nothing; Spark records progress only after the batch function returns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import frames as fr
+from ..operators.failures import classify_decode_error
 from ..operators.messages import decode_json_messages
-from ..operators.poison import to_dlq_records, write_poison
+from ..operators.poison import log_lost, to_dlq_records, write_poison
 from ..sinks.dead_letter import DeadLetterTable
 from ..sinks.keyed_table import KeyedTable, require_key_constraint
 from ..sources.log import distinct_records, read_log, read_log_stream
@@ -27,6 +30,36 @@ PIPELINE_ID = "crm-to-sql"
 ORDER = ["_ts", "kafka_partition", "kafka_offset"]
 
 
+@dataclass
+class PoisonReport:
+    """What a run did with the rows it could not load."""
+
+    written: int = 0
+    failed_writes: int = 0
+    logged_only: int = 0
+    failed_closed: int = 0
+
+    def store(self, rows: DataFrame, policy: str, table: DeadLetterTable) -> DataFrame:
+        """Apply the poison policy to decoded rows and count its effects; returns the rows to load."""
+        bad = rows.filter(~F.col("loadable")).count()
+
+        def lost(error: Exception) -> None:
+            self.failed_writes += bad
+            log_lost(error)
+
+        def write(dead: DataFrame) -> None:
+            self.written += table.append(_dlq_rows(dead))["inserted"]
+
+        try:
+            good = write_poison(rows, policy, write, ok_col="loadable", report=lost)
+        except Exception:
+            self.failed_closed += bad
+            raise
+        if policy == "log_and_continue":
+            self.logged_only += bad
+        return good
+
+
 def _decode_and_split(batch: DataFrame, registry: Registry) -> DataFrame:
     records = distinct_records(batch)
     dec = customer_transform(with_payload(decode_json_messages(records, registry, SUBJECT, fields=PAYLOAD_FIELDS)))
@@ -39,19 +72,19 @@ def _decode_and_split(batch: DataFrame, registry: Registry) -> DataFrame:
 
 
 def _dlq_rows(bad: DataFrame) -> DataFrame:
-    base = to_dlq_records(bad, PIPELINE_ID, "deserialize", f"kafka:{TOPIC}")
-    return base.join(bad.select(F.col("delivery_key"), F.col("stage").alias("_stage")), "delivery_key") \
-        .withColumn("stage", F.col("_stage")).drop("_stage")
+    return to_dlq_records(bad, PIPELINE_ID, F.col("stage"), f"kafka:{TOPIC}")
 
 
 def load_topic_to_table(spark: SparkSession, log_path: str, registry_path: str, target_path: str,
                         dlq_path: str, checkpoint: str, *, conflict_key: str = "event_id",
-                        policy: str = "dlq_and_continue", upsert: bool = True) -> KeyedTable:
+                        policy: str = "dlq_and_continue", upsert: bool = True,
+                        report: PoisonReport | None = None) -> KeyedTable:
     """Run the customer load until the stream is drained; returns the target table.
 
     `conflict_key` is `event_id` (one row per payload id; the latest message by
     timestamp, partition, offset wins) or `kafka_delivery_key` (one row per
-    delivered message, so replays are no-ops by construction).
+    delivered message, so replays are no-ops by construction). `report` counts
+    what became of rows that could not be loaded.
     """
     if conflict_key not in ("event_id", "kafka_delivery_key"):
         raise ValueError("conflict key must be event_id or kafka_delivery_key")
@@ -61,6 +94,7 @@ def load_topic_to_table(spark: SparkSession, log_path: str, registry_path: str,
     target = KeyedTable(spark, target_path, keys=[conflict_key], order=ORDER)
     require_key_constraint(target.keys, [conflict_key])
     dlq = DeadLetterTable(spark, dlq_path, "delivery_key")
+    report = report or PoisonReport()
     stream = read_log_stream(spark, log_path).filter(F.col("topic") == TOPIC)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -71,7 +105,7 @@ def load_topic_to_table(spark: SparkSession, log_path: str, registry_path: str,
             dec.unpersist()
 
     def _load(dec: DataFrame) -> None:
-        good = write_poison(dec, policy, lambda bad: dlq.append(_dlq_rows(bad)), ok_col="loadable")
+        good = report.store(dec, policy, dlq)
         rows = good.select(
             F.col("delivery_key").alias("kafka_delivery_key"),
             F.col("p_id").alias("event_id"),
@@ -146,3 +180,20 @@ def load_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
         "partition", "offset", F.col("p_id").alias("event_id"))
     dead = DeadLetterTable(spark, f"{work}/dlq", "delivery_key").read()
     return reconcile(received, target.read(), spark.createDataFrame([], "delivery_key string") if dead is None else dead)
+
+
+def customer_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Dead letters of the customer load, each with its class and how many share it.
+
+    Rows that decoded but were refused by the transform have no class.
+    """
+    _, work = _run(spark, sf_dir, "event_id")
+    dead = DeadLetterTable(spark, f"{work}/dlq", "delivery_key").read()
+    if dead is None:
+        return spark.createDataFrame([], "delivery_key string, stage string, classification string, policy string, class_count long")
+    found = F.when(F.col("stage") == "deserialize", classify_decode_error(F.col("error_type"), F.col("error_message")))
+    dead = dead.select("delivery_key", "stage", found.alias("classification"))
+    counts = dead.groupBy(F.col("stage").alias("s"), F.col("classification").alias("c")).agg(F.count("*").alias("class_count"))
+    same = (F.col("stage") == F.col("s")) & F.col("classification").eqNullSafe(F.col("c"))
+    return dead.join(F.broadcast(counts), same).select(  # one row per stage and class
+        "delivery_key", "stage", "classification", F.lit("dlq_and_continue").alias("policy"), "class_count")

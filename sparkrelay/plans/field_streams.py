@@ -170,20 +170,19 @@ def kv_stream_append(spark: SparkSession, sf_dir: str, maxlen: int = 50) -> Data
     return kept.select("kv_key", "position", "message_id", F.col("fields")["value"].alias("value"))
 
 
+def loop_failures(deliveries: DataFrame) -> DataFrame:
+    """Per stream, how often reclaimed messages failed again: deliveries, messages and the last of them.
+
+    A failure of the first delivery is no loop; acknowledged and pending
+    deliveries are none either, whatever happens to their message later.
+    """
+    failed = with_id_parts(deliveries.filter((F.col("delivery_count") >= 2) & (F.col("outcome") == "failed"))
+                           .dropDuplicates(["stream", "message_id", "delivery_count"]))
+    return failed.groupBy("stream").agg(
+        F.count("*").alias("at_risk_deliveries"), F.countDistinct("message_id").alias("at_risk_messages"),
+        F.max_by("message_id", F.struct("delivered_at", "id_ms", "id_seq")).alias("last_message_id"))
+
+
 def poison_loop_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Streams with reclaimed messages whose latest delivery still failed or is pending."""
-    deliveries = with_id_parts(read_deliveries(spark, sf_dir).dropDuplicates(["stream", "message_id", "delivery_count"]))
-    per_msg = deliveries.groupBy("stream", "message_id", "id_ms", "id_seq").agg(
-        F.max("delivery_count").alias("max_count"),
-        F.max_by("outcome", "delivery_count").alias("last_outcome"),
-    )
-    risky = per_msg.filter((F.col("max_count") >= 2) & F.col("last_outcome").isin("failed", "pending"))
-    msgs = risky.groupBy("stream").agg(
-        F.count(F.lit(1)).alias("at_risk_messages"),
-        F.max(F.struct("id_ms", "id_seq", "message_id")).alias("_last"),
-    )
-    unacked = deliveries.filter((F.col("delivery_count") >= 2) & (F.col("outcome") != "acked")) \
-        .groupBy("stream").agg(F.count(F.lit(1)).alias("at_risk_deliveries"))
-    out = msgs.join(unacked, "stream", "left")
-    return out.select("stream", F.coalesce("at_risk_deliveries", F.lit(0)).alias("at_risk_deliveries"),
-                      "at_risk_messages", F.col("_last.message_id").alias("last_message_id"))
+    """Streams whose reclaimed messages keep failing."""
+    return loop_failures(read_deliveries(spark, sf_dir))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import frames as fr
-from ..operators.kv import stream_append
 from ..operators.messages import decode_avro_messages, decode_protobuf_messages
-from ..operators.poison import store_poison
+from ..operators.poison import store_poison, to_dlq_records
 from ..sinks.dataset import write_dataset as write_dataset_files
 from ..sinks.dead_letter import DeadLetterTable
 from ..sinks.topic import choose_topic, topic_rows
-from ..sources.log import distinct_records, read_log
+from ..sources.log import distinct_records, read_log, read_log_stream
+from ..sources.registry import Registry
+from ..streaming.entry_streams import keep_newest, read_entries
+from ..streaming.runner import drain
 from ..streaming.workspace import job_dir
 from .customers import load_registry, table
 
@@ -27,15 +29,17 @@ def _records(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
     return distinct_records(log).filter(F.col("value").isNotNull())
 
 
-def decoded_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+def decode_orders(records: DataFrame, registry: Registry) -> DataFrame:
     """Order messages resolved to the subject's version-2 reader schema."""
-    registry = load_registry(spark, sf_dir)
     reader_id = [i for i in registry.ids(ORDERS_SUBJECT, "AVRO") if registry.version_of(i) == 2][0]
-    dec = decode_avro_messages(_records(spark, sf_dir, ORDERS), registry, ORDERS_SUBJECT,
-                               registry.entries[reader_id].schema)
+    dec = decode_avro_messages(records, registry, ORDERS_SUBJECT, registry.entries[reader_id].schema)
     return dec.withColumn("delivery_key", fr.delivery_key(F.col("topic"), F.col("partition"), F.col("offset")))
 
 
+def decoded_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return decode_orders(_records(spark, sf_dir, ORDERS), load_registry(spark, sf_dir))
+
+
 def avro_messages(spark: SparkSession, sf_dir: str, dlq_path: str | None = None) -> DataFrame:
     """Decoded orders; undecodable messages are flagged and dead-lettered."""
     dec = decoded_orders(spark, sf_dir)
@@ -52,12 +56,34 @@ def protobuf_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dec.select("delivery_key", "ok", "invoice_id", "amount_cents", "customer_id")
 
 
+def load_order_streams(spark: SparkSession, log_path: str, registry: Registry, dlq_path: str, checkpoint: str,
+                       size: int = 100) -> DataFrame:
+    """Order topic into one entry stream per customer key, each trimmed to its `size` newest orders.
+
+    Returns the streams as they stand after the run: kv_key, position (0 is the
+    newest) and the order. Undecodable messages go to the dead-letter table.
+    """
+    dlq = DeadLetterTable(spark, dlq_path, "delivery_key")
+
+    def orders() -> DataFrame:
+        return decode_orders(read_log_stream(spark, log_path).filter(F.col("topic") == ORDERS), registry)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        dlq.append(to_dlq_records(batch, "orders-to-kv", "deserialize", f"kafka:{ORDERS}"))
+
+    drain(orders().filter(~F.col("ok")), store, f"{checkpoint}/poison")
+    order = ["timestamp", "partition", "offset"]
+    keep_newest(orders().filter(F.col("ok") & F.col("key").isNotNull()), "key", order, ["order_id", "amount", "currency"],
+                size, f"{checkpoint}/entries")
+    newest = Window.partitionBy("key").orderBy(*[F.desc(c) for c in order])
+    return read_entries(spark, f"{checkpoint}/entries").select(
+        F.col("key").alias("kv_key"), (F.row_number().over(newest) - 1).alias("position"), "order_id", "amount", "currency")
+
+
 def topic_to_kv_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per customer key, the newest 100 decoded orders as an entry stream."""
-    dec = decoded_orders(spark, sf_dir).filter(F.col("ok") & F.col("key").isNotNull())
-    kept = stream_append(dec.withColumnRenamed("key", "kv_key"), "kv_key", ["timestamp", "partition", "offset"],
-                         100, identity=["partition", "offset"])
-    return kept.select("kv_key", "position", "order_id", "amount", "currency")
+    work = job_dir(spark, "order-streams")
+    return load_order_streams(spark, table(sf_dir, "topic_log"), load_registry(spark, sf_dir), f"{work}/dlq", f"{work}/checkpoint")
 
 
 def write_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
