@@ -1,4 +1,4 @@
-"""Schema work on dynamic JSON rows: uniform columns, alignment, evolution, coercion.
+"""Schema work on dynamic JSON rows: uniform columns, alignment, evolution.
 
 Rows arrive as JSON objects, so field presence (absent vs. present-with-null) is
 read from the object's keys, which a fixed DataFrame schema would lose.
@@ -131,28 +131,3 @@ def widen_schema(current: list[tuple[str, str, bool]] | None, incoming: list[tup
     known = {c[0] for c in current}
     added = [(n, t, True if has_rows else nb) for n, t, nb in sorted(incoming) if n not in known]
     return list(current) + added
-
-
-def coerce(rows: DataFrame, text_col: str, schema: Sequence[tuple[str, str, bool]]) -> DataFrame:
-    """Strict coercion to (name, INT64|STRING|BOOL|FLOAT64, required) fields.
-
-    Adds the typed columns, `error_fields` (sorted names of failing fields) and
-    `ok`. REQUIRED rejects null or absent; INT64 takes only JSON integers within
-    64 bits; STRING only JSON strings; nulls pass for optional fields.
-    """
-    rows = materialize(materialize(rows, _doc=jv.parse(F.col(text_col))), _k=jv.kinds(F.col("_doc")))
-    doc, k = F.col("_doc"), F.col("_k")
-    want = {"INT64": ["integer"], "STRING": ["string"], "BOOL": ["boolean"], "FLOAT64": ["integer", "number"]}
-    sql = {"INT64": "bigint", "STRING": "string", "BOOL": "boolean", "FLOAT64": "double"}
-    errors = []
-    cols = {}
-    for name, t, required in schema:
-        kn = jv.kind_of(k, name)
-        good = kn.isin(*want[t])
-        absent_or_null = kn.isNull() | (kn == "null")
-        bad = F.when(absent_or_null, F.lit(required)).otherwise(~good)
-        errors.append(F.when(bad, F.lit(name)))
-        cols[name] = F.when(good, F.variant_get(doc, jv.field_path(name), sql[t]))
-    err = F.array_sort(F.filter(F.array(*errors), lambda x: x.isNotNull()))
-    out = rows.withColumns({**cols, "error_fields": err}).withColumn("ok", F.size("error_fields") == 0)
-    return out.drop("_doc", "_k")

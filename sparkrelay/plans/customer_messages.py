@@ -15,6 +15,7 @@ from ..functions import frames as fr
 from ..functions import json_values as jv
 from ..operators import schema_ops
 from ..operators.messages import decode_json_messages
+from ..operators.typed_rows import Field, typed_rows
 from ..operators.poison import quarantine, route, store_poison, to_dlq_records
 from ..sinks.dead_letter import DeadLetterTable
 from ..sources.log import distinct_records, read_log
@@ -175,10 +176,9 @@ def evolve_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return schema_ops.evolve_columns(dec, "body_text", "day")
 
 
-CUSTOMER_TYPED_SCHEMA = [
-    ("id", "INT64", True), ("customer_id", "INT64", False), ("name", "STRING", True),
-    ("tenant", "STRING", False), ("email", "STRING", False), ("tier", "STRING", False),
-]
+CUSTOMER_FIELDS = (
+    Field("id", "INT64", "REQUIRED"), Field("customer_id", "INT64"), Field("name", "STRING", "REQUIRED"),
+    Field("tenant", "STRING"), Field("email", "STRING"), Field("tier", "STRING"))
 
 
 def coerce_to_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def coerce_to_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     text = fr.utf8_text(fr.frame_body(F.col("value")))
     rows = recs.withColumn("body_text", text).filter(jv.kind(jv.parse(F.col("body_text"))) == "object")
     rows = rows.withColumn("delivery_key", fr.delivery_key(F.col("topic"), F.col("partition"), F.col("offset")))
-    return schema_ops.coerce(rows, "body_text", CUSTOMER_TYPED_SCHEMA).select("delivery_key", "ok", "error_fields")
+    return typed_rows(rows.select("delivery_key", "body_text"), "body_text", CUSTOMER_FIELDS).select("delivery_key", "ok", "error_fields")
 
 
 def kv_project(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Table loads: parallel copy append, truncate-on-first-flush loads and typed,
-byte-limited append requests."""
+"""Table loads: parallel copy append and truncate-on-first-flush loads."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def copy_append(df: DataFrame, path: str) -> None:
@@ -37,22 +35,3 @@ def load_batches(batches: Iterable[DataFrame], path: str, write_disposition: str
         batch.write.mode(mode).parquet(path)
         written += 1
     return written
-
-
-def pack_requests(rows: DataFrame, size_col: str, max_bytes: int, shard_cols: list[str], order_cols: list[str]) -> DataFrame:
-    """Assign request ids by greedy packing up to `max_bytes` within each shard.
-
-    A request closes when the next row would exceed the limit, so the packing
-    restarts at every request; the running total is not a plain cumulative sum.
-    Rows larger than the limit get `oversize = true` and no request.
-    """
-    from .packing import greedy_pack
-    return greedy_pack(rows, size_col, max_bytes, shard_cols, order_cols, id_col="request_id" if "request_id" in rows.columns else None)
-
-
-def shard_of(cols: list[str], shards: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(shards))
-
-
-def position_in_shard(shard_col: str, order_cols: list[str]):
-    return F.row_number().over(Window.partitionBy(shard_col).orderBy(*order_cols))
