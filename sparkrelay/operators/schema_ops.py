@@ -102,32 +102,9 @@ def field_types(rows: DataFrame, text_col: str, day_col: str) -> DataFrame:
     )
 
 
-def evolve_columns(rows: DataFrame, text_col: str, day_col: str) -> DataFrame:
-    """Final columns of a table created from the first day's rows and widened by later days.
+def new_columns(types: Sequence[str], non_null: int, rows: int) -> tuple[str, bool]:
+    """(type, nullable) of a field that appears in `rows` payloads with these logical types.
 
-    A column's type is fixed by the day that creates it (one voted type, or
-    json when the votes conflict); it is NOT NULL only when created on the
-    first day and non-null in every row of that day. Later columns are nullable.
+    Several types make it json, nothing but nulls string; it is required only if every payload has a value.
     """
-    per_day = field_types(rows, text_col, day_col)
-    days = rows.groupBy(F.col(day_col).alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    first_day = days.agg(F.min("day").alias("first_day"))
-    created = per_day.groupBy("field").agg(F.min_by(F.struct("day", "types", "non_null"), "day").alias("c"))
-    out = created.join(days, F.col("c.day") == F.col("day")).crossJoin(F.broadcast(first_day))
-    data_type = F.when(F.size("c.types") == 1, F.col("c.types")[0]).when(F.size("c.types") > 1, "json").otherwise("string")
-    nullable = (F.col("c.day") != F.col("first_day")) | (F.col("c.non_null") < F.col("rows"))
-    return out.select(F.col("field").alias("column_name"), data_type.alias("data_type"), nullable.alias("nullable"))
-
-
-def widen_schema(current: list[tuple[str, str, bool]] | None, incoming: list[tuple[str, str, bool]],
-                 has_rows: bool) -> list[tuple[str, str, bool]]:
-    """Schema change for one load: create sorted when absent, else add new columns.
-
-    Existing columns are never dropped or retyped; a new NOT NULL column becomes
-    nullable when the table already has rows.
-    """
-    if current is None:
-        return sorted(incoming)
-    known = {c[0] for c in current}
-    added = [(n, t, True if has_rows else nb) for n, t, nb in sorted(incoming) if n not in known]
-    return list(current) + added
+    return (types[0] if len(types) == 1 else "json" if types else "string"), non_null < rows

@@ -18,6 +18,7 @@ from ..operators.messages import decode_json_messages
 from ..operators.typed_rows import Field, typed_rows
 from ..operators.poison import quarantine, route, store_poison, to_dlq_records
 from ..sinks.dead_letter import DeadLetterTable
+from ..sinks.evolving_table import EvolvingTable, exact_names
 from ..sources.log import distinct_records, read_log
 from ..streaming.workspace import job_dir
 from .customers import (
@@ -169,11 +170,29 @@ def align_to_target(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("delivery_key", "status", "dropped_columns", "drifted")
 
 
+def load_by_day(payloads: DataFrame, table_: EvolvingTable, rejected: DeadLetterTable) -> None:
+    """Append payloads (day, body_text) day by day, creating the table from the first day and widening it by the others."""
+    votes: dict = {}
+    for r in schema_ops.field_types(payloads, "body_text", "day").collect():  # as many rows as days have fields
+        votes.setdefault(r.day, []).append(r)
+    with exact_names(payloads.sparkSession):
+        for r in payloads.groupBy("day").count().orderBy("day").collect():
+            table_.widen([(v.field, *schema_ops.new_columns(v.types, v.non_null, r["count"])) for v in votes.get(r.day, [])])
+            table_.append(payloads.filter(F.col("day") == F.lit(r.day)), "body_text", rejected)
+
+
 def evolve_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Columns of a table created from the first day's payloads and widened day by day."""
-    dec = _records_with_payload(spark, sf_dir, RECORD_CONTRACT).filter(F.col("ok"))
-    dec = dec.withColumn("day", fr.utc_day(F.col("timestamp")))
-    return schema_ops.evolve_columns(dec, "body_text", "day")
+    """Customer payloads loaded day by day into a table that grows with their fields; returns its columns."""
+    work = job_dir(spark, "customer-evolution")
+    needs_customer = [i for i, schema in load_registry(spark, sf_dir).json_schemas(SUBJECT).items() if "customer_id" in schema["required"]]
+    dec = _records_with_payload(spark, sf_dir, RECORD_CONTRACT).filter(
+        F.col("ok") & (~F.col("schema_id").isin(needs_customer) | F.col("p_customer_id").isNotNull()))
+    dec.select(fr.utc_day(F.col("timestamp")).alias("day"), "body_text").write.partitionBy("day").parquet(f"{work}/payloads")
+    customers = EvolvingTable(spark, work.rsplit("/", 1)[1].replace("-", "_"), f"{work}/customers", ["customer_id"])
+    load_by_day(spark.read.parquet(f"{work}/payloads"), customers, DeadLetterTable(spark, f"{work}/rejected", "record_key"))
+    with exact_names(spark):
+        columns = customers.columns()
+    return spark.createDataFrame(columns, "column_name string, data_type string, nullable boolean")
 
 
 CUSTOMER_FIELDS = (
