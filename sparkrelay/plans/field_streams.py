@@ -15,6 +15,7 @@ from ..operators.kv import capped_lists, stream_append
 from ..operators.rows import map_rows as apply_mapper
 from ..sinks.dead_letter import DeadLetterTable
 from ..sinks.keyed_table import KeyedTable, require_key_constraint
+from ..sources.identity import CheckpointStore, deliver_new
 from ..sources.log import read_table_stream
 from ..streaming.runner import drain
 from ..streaming.workspace import job_dir
@@ -49,13 +50,24 @@ def last_id(df: DataFrame) -> str | None:
     return None if row is None else f"{row.id_ms}-{row.id_seq}"
 
 
+def new_messages(deliveries: DataFrame, stream: str, store: CheckpointStore, start: str, path: str) -> int:
+    """Append the messages of `stream` after the saved id to the table at `path`; returns how many."""
+    def read(saved: str) -> tuple[DataFrame, tuple]:
+        rows = after_id(messages(deliveries.filter(F.col("stream") == stream)), saved)
+        return rows.select("message_id", "id_ms", "id_seq", F.col("fields")["value"].alias("value"),
+                           F.col("fields")["tenant"].alias("tenant")), (last_id(rows) or saved,)
+
+    return deliver_new(store, (start,), read, lambda rows: rows.write.mode("append").parquet(path))
+
+
 def read_field_stream(spark: SparkSession, sf_dir: str, stream: str = "orders:events",
                       saved_id: str = "1780488000000-0") -> DataFrame:
     """Messages of one stream after a saved id, with their value and tenant fields."""
-    msgs = messages(read_deliveries(spark, sf_dir).filter(F.col("stream") == stream))
-    out = after_id(msgs, saved_id)
-    return out.select("message_id", "id_ms", "id_seq", F.col("fields")["value"].alias("value"),
-                      F.col("fields")["tenant"].alias("tenant"))
+    work = job_dir(spark, "new-messages")
+    store = CheckpointStore(spark, f"{work}/cursor", identity={"stream": stream})
+    found = new_messages(read_deliveries(spark, sf_dir), stream, store, saved_id, f"{work}/rows")
+    empty = spark.createDataFrame([], "message_id string, id_ms long, id_seq long, value string, tenant string")
+    return spark.read.parquet(f"{work}/rows") if found else empty
 
 
 def load_stream_to_table(spark: SparkSession, path: str, target_path: str, dlq_path: str, checkpoint: str,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from ..functions import frames as fr
 from ..operators import state
 from ..operators.kv import last_write_wins
 from ..sources.cursors import read_after_keyset as keyset_read
+from ..sources.identity import CheckpointStore, deliver_new
+from ..streaming.workspace import job_dir
 from .customers import table
 
 STATE_AT = "2026-06-08T00:00:00Z"
+FIRST_OPS = dt.datetime(2026, 6, 4, tzinfo=dt.timezone.utc)
 LOOKUP_AT = "2026-06-04T12:00:00Z"
 PREFIXES = ["session:", "lock:", "rate:acme-01:", "rate:borealis:", "cache:llm:"]
 
@@ -45,8 +50,19 @@ def kv_set(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last_write_wins(sets, "key", ["value", "expires_at"], ["issued_at", "op_id"])
 
 
+def new_ops(ops: DataFrame, store: CheckpointStore, path: str) -> int:
+    """Append the operations after the saved (issued_at, op_id), numbered in that order, to the table at `path`; returns how many."""
+    def read(issued_at: dt.datetime, op_id: int) -> tuple[DataFrame, tuple | None]:
+        rows, following = keyset_read(ops, ["issued_at", "op_id"], [F.lit(issued_at), F.lit(op_id)], bucket_col="issued_at")
+        return rows.select("position", "op_id", "key", "op", "issued_at"), following
+
+    return deliver_new(store, (FIRST_OPS, 0), read, lambda rows: rows.write.mode("append").parquet(path))
+
+
 def read_after_keyset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Operations after the composite cursor (issued_at, op_id), numbered in cursor order."""
-    rows, _ = keyset_read(read_ops(spark, sf_dir), ["issued_at", "op_id"],
-                          [fr.utc_instant("2026-06-04T00:00:00Z"), F.lit(0)], bucket_col="issued_at")
-    return rows.select("position", "op_id", "key", "op", "issued_at")
+    work = job_dir(spark, "new-operations")
+    store = CheckpointStore(spark, f"{work}/cursor", identity={"source": "state_ops", "cursor": ["issued_at", "op_id"]})
+    found = new_ops(read_ops(spark, sf_dir), store, f"{work}/rows")
+    empty = spark.createDataFrame([], "position long, op_id long, key string, op string, issued_at timestamp")
+    return spark.read.parquet(f"{work}/rows") if found else empty
