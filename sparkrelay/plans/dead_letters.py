@@ -206,12 +206,17 @@ def hashed_redacted(rows: DataFrame) -> DataFrame:
     return red.withColumn("record_hash", dlq.record_hash(red))
 
 
+def append_redacted(rows: DataFrame, store: DeadLetterTable) -> dict:
+    """Redact dead letters and store those not there yet; returns the numbers of inserted and repeated rows."""
+    return store.append(hashed_redacted(rows))
+
+
 def dlq_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct redacted records with their content hash and number of copies, stored once."""
-    hashed = hashed_redacted(read_dlq_rows(spark, sf_dir))
+    rows = read_dlq_rows(spark, sf_dir)
     store = DeadLetterTable(spark, f"{job_dir(spark, 'dlq-append')}/store", "record_hash")
-    store.append(hashed)
-    copies = hashed.groupBy("record_hash").agg(F.count(F.lit(1)).alias("copies"))
+    append_redacted(rows, store)
+    copies = hashed_redacted(rows).groupBy("record_hash").agg(F.count(F.lit(1)).alias("copies"))
     return store.read().join(copies, "record_hash").select(
         "record_hash", "pipeline_id", "run_id", "stage", "error_type", "created_at", "attempt", "copies")
 
@@ -224,7 +229,7 @@ def redact_and_store_dlq(spark: SparkSession, sf_dir: str) -> DataFrame:
     stream = read_table_stream(spark, table(sf_dir, "dlq_rows"), schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store.append(hashed_redacted(batch))
+        append_redacted(batch, store)
 
     drain(stream, process, f"{work}/checkpoint")
     return store.read().select("pipeline_id", "stage", "error_type", "created_at", "attempt", "record")

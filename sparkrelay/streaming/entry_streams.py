@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from .runner import state_on_disk
 from .workspace import ship_package
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ENTRIES = "entries"
 
 
@@ -72,14 +71,10 @@ def keep_newest(stream: DataFrame, key: str, place: Sequence[str], fields: Seque
     processor = newest_entries(rows.select(*place).schema, rows.select(*fields).schema, size)
     lengths = (rows.mapInPandas(trim, rows.schema).groupBy(key)
                .transformWithStateInPandas(processor, "key string, length long", "Update", "None"))
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
+    with state_on_disk(spark):
         query = (lengths.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
-    finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
 
 
 def read_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
