@@ -25,6 +25,7 @@ SHARE = 50
 TOP = 2000
 #: Words a task counts before it hands its stripes on; bounds the memory of a Python worker.
 CHUNK = 1 << 21
+ROWS = 1 << 16
 #: Prefixes above this share of a sample are spread over `SLICES` tasks by next word: at most 1 / HOT_SHARE of them.
 HOT_SHARE, SAMPLE, SLICES = 1 / 500, 200, 64
 
@@ -67,10 +68,14 @@ class Stripes:
             there = (first > 0) & (second > 0)
             pairs, pair = np.unique(first[there] * len(words) + second[there], return_inverse=True)
             entries, n = np.unique(pair * len(words) + third[there], return_counts=True)
-            first, second = np.divmod(pairs, len(words))
-            pair, third = np.divmod(entries, len(words))
-            prefix = pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(second)), " ")
-            yield from _rows(lang, prefix, np.searchsorted(pair, np.arange(len(pairs) + 1)), words.take(pa.array(third)), n)
+            starts = np.searchsorted(entries, np.arange(len(pairs) + 1) * len(words))
+            del ids, there, pair
+            for at in range(0, len(pairs), ROWS):  # text takes far more room than numbers, so it is made in parts
+                ends = starts[at:at + ROWS + 1]
+                part = slice(ends[0], ends[-1])
+                first, second = np.divmod(pairs[at:at + ROWS], len(words))
+                prefix = pc.binary_join_element_wise(words.take(pa.array(first)), words.take(pa.array(second)), " ")
+                yield from _rows(lang, prefix, ends - ends[0], words.take(pa.array(entries[part] % len(words))), n[part])
 
 
 def _rows(lang: str, prefix: pa.Array, starts: np.ndarray, following: pa.Array, n: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -78,7 +83,7 @@ def _rows(lang: str, prefix: pa.Array, starts: np.ndarray, following: pa.Array,
     entries = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pc.if_else(pa.array(n > 1), counted, following))
     table = pa.table({"lang": pa.array([lang]).take(pa.array(np.zeros(len(prefix), np.int64))), "prefix": prefix,
                       "entries": pc.binary_join(entries, " ")})
-    return iter(table.to_batches(max_chunksize=1 << 16))
+    return iter(table.to_batches(max_chunksize=ROWS))
 
 
 def _task_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
