@@ -10,6 +10,7 @@ SAMPLES = 64
 #: Samples are drawn in groups of this size, so that the generated code of one aggregate stays small enough to be compiled.
 GROUP = 8
 DIGITS = 4
+EXACT_STEPS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -37,8 +38,32 @@ def gamma_quantiles(count: int = 1024) -> np.ndarray:
     return low
 
 
-def _entry(table: np.ndarray, bits: Column, shift: int) -> Column:
-    return F.get(F.lit(table), F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(len(table) - 1)).cast("int"))
+def _share(step: Column, bits: Column, steps: int) -> Column:
+    """A uniform value within the given step of a table, from further bits."""
+    return (step + F.shiftrightunsigned(F.xxhash64(bits), 11) * F.lit(2.0 ** -53)) / F.lit(float(steps))
+
+
+def _step(table: np.ndarray, bits: Column, shift: int) -> Column:
+    return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(len(table) - 1)).cast("int")
+
+
+def _gamma(quantiles: np.ndarray, bits: Column) -> Column:
+    """A Gamma(2, 1) value from a table of quantiles; the open upper end follows from further bits."""
+    step = _step(quantiles, bits, 0)
+    tail = -F.log(_share(F.lit(len(quantiles) - 1) - step, bits, len(quantiles)))
+    return F.when(step >= len(quantiles) - EXACT_STEPS, tail + F.log1p(tail + F.log1p(tail))).otherwise(F.get(F.lit(quantiles), step))
+
+
+def _log_gamma(quantiles: np.ndarray, bits: Column) -> Column:
+    """Logarithm of a Gamma(2, 1) value.
+
+    The smallest draws of a long text all come from the first steps of the
+    table, where they would tie; there the value follows from further bits by
+    the series of the distribution near zero.
+    """
+    step = _step(quantiles, bits, 10)
+    root = F.sqrt(2 * _share(step, bits + 1, len(quantiles)))
+    return F.when(step < EXACT_STEPS, F.log(root) + F.log1p(root / 3)).otherwise(F.get(F.lit(np.log(quantiles)), step))
 
 
 def _smallest_draws(terms: DataFrame, keys: list[str]) -> DataFrame:
@@ -52,11 +77,11 @@ def _smallest_draws(terms: DataFrame, keys: list[str]) -> DataFrame:
     each, kept, quantiles = range(GROUP), [*keys, "log_weight"], gamma_quantiles()
     bits = terms.select(*kept, *[F.xxhash64("term", F.col("group") + i).alias(f"h{i}") for i in each])
     drawn = bits.select(*kept, *[c for i in each for c in (
-        F.col(f"h{i}"), _entry(quantiles, F.col(f"h{i}"), 0).alias(f"r{i}"),
+        F.col(f"h{i}"), _gamma(quantiles, F.col(f"h{i}")).alias(f"r{i}"),
         (F.shiftrightunsigned(f"h{i}", 20).bitwiseAND(F.lit((1 << 24) - 1)) * F.lit(2.0 ** -24)).alias(f"b{i}"))])
     timed = drawn.withColumns({f"t{i}": F.floor(F.col("log_weight") / F.col(f"r{i}") + F.col(f"b{i}")) for i in each})
     return timed.groupBy(*keys).agg(*[F.min(
-        F.shiftleft(((_entry(np.log(quantiles), F.col(f"h{i}"), 10) - F.col(f"r{i}") * (F.col(f"t{i}") - F.col(f"b{i}") + 1))
+        F.shiftleft(((_log_gamma(quantiles, F.col(f"h{i}")) - F.col(f"r{i}") * (F.col(f"t{i}") - F.col(f"b{i}") + 1))
                      * float(1 << 24)).cast("long"), 16)
         + (F.shiftrightunsigned(f"h{i}", 44) + F.col(f"t{i}") * 40503).bitwiseAND(F.lit(0xFFFF))).alias(f"s{i}") for i in each])
 
