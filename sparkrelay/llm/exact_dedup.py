@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrelay.llm.survivors import ROW, keep_one, row_keys
 from sparkrelay.streaming.workspace import cut_lineage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -54,6 +55,18 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` that stay after exact dedup, with all their columns."""
-    dropped = exact_groups(docs, id_col, text_col).filter("not kept").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of `docs` per text, with all its columns: the one with the smallest id.
+
+    Rows with other texts stay even if they share that id. Null ids come last;
+    null and empty texts are one text. Only texts whose hash occurs more than
+    once are shuffled, to compare their bytes.
+    """
+    body = normal_text(F.col(text_col))
+    marks = cut_lineage(docs.select(F.sha2(body, 256).alias("sha"), F.col(id_col).alias("id"), *row_keys(docs)))
+    often = marks.groupBy(content_hash(F.col("sha")).alias("content")).count().filter("count > 1").select("content")
+    texts = docs.select(content_hash(F.sha2(body, 256)).alias("content"), body.alias("body")).join(often, "content", "left_semi")
+    collided = texts.distinct().groupBy("content").count().filter("count > 1").select("content")
+    group = content_hash(F.col("sha"))
+    if not collided.isEmpty():  # tell texts of one 128-bit hash apart by the other half
+        group = F.unhex("sha")
+    return keep_one(docs, marks.select(group.alias("group"), "id", *ROW))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkrelay.llm.components import components
 from sparkrelay.llm.gray_index import linked_groups
+from sparkrelay.llm.survivors import ROW, keep_one, row_keys
 from sparkrelay.streaming.workspace import cut_lineage, ship_package
 
 SEED = 42
@@ -95,11 +96,12 @@ def near_links(prints: DataFrame, distance: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
-                distance: int = 4) -> DataFrame:
-    """One row per row of `docs`: doc_id, fingerprint (long), component_id.
+                distance: int = 4, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """One row per row of `docs`: doc_id, fingerprint (long), group, component_id, and the columns in `keep`.
 
     Documents link when their fingerprints differ in at most `distance` bits;
-    component_id is the smallest id reachable over links. Equal fingerprints
+    component_id is the smallest id reachable over links, group the smallest
+    fingerprint, which tells groups without any id apart. Equal fingerprints
     collapse to one node first, so copies cost nothing; null, empty and blank
     texts have fingerprint 0. Ids must be whole numbers; a row without an id
     takes part only by its fingerprint and gets that group's id. An empty table
@@ -107,18 +109,20 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     ship_package(docs.sparkSession)
     marks = cut_lineage(docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                                    simhash(F.col(text_col), words).alias("fingerprint")))
-    nodes = cut_lineage(marks.filter("doc_id is not null").groupBy(F.col("fingerprint").alias("print"))
-                        .agg(F.min("doc_id").alias("node")))
-    groups = components(near_links(nodes, distance))
-    named = nodes.join(groups, "node", "left").select(
-        F.col("print").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
-    return marks.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+                                    simhash(F.col(text_col), words).alias("fingerprint"), *keep))
+    nodes = cut_lineage(marks.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least")))
+    groups = components(near_links(nodes.select(F.col("node").alias("print"), "node"), distance))
+    labelled = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    lowest = labelled.groupBy("group").agg(F.min("least").alias("component_id"))
+    named = labelled.select(F.col("node").alias("fingerprint"), "group").join(lowest, "group")
+    return marks.join(named, "fingerprint").select("doc_id", "fingerprint", "group", "component_id", *marks.columns[2:])
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
                            distance: int = 4) -> DataFrame:
-    """The rows of `docs` whose id is the smallest of their group of near copies."""
-    dropped = (near_copies(docs, id_col, text_col, words, distance).filter("doc_id != component_id")
-               .select(F.col("doc_id").alias(id_col)).distinct())
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    """One row of `docs` per group of near copies: the one with the smallest id, null ids last.
+
+    Rows of other groups stay even if they share an id with a dropped one.
+    """
+    found = near_copies(docs, id_col, text_col, words, distance, tuple(row_keys(docs)))
+    return keep_one(docs, found.select("group", F.col("doc_id").alias("id"), *ROW))
