@@ -3,7 +3,8 @@
 Two sets that share 80 % of their shingles agree on a shingle among the first
 fifth of each, whatever order all shingles are put in. Sets meet by such a
 prefix under one order, must also agree under every other one, and only then are
-compared in full. Shingles that many documents hold come last in all orders.
+compared: first by counts of shingles per slot, which bound what they can share,
+then in full. Shingles that many documents hold come last in all orders.
 """
 
 from __future__ import annotations
@@ -17,16 +18,19 @@ from pyspark.sql import functions as F
 
 from sparkrelay.llm.components import components
 from sparkrelay.llm.simhash import shingle_hashes
-from sparkrelay.streaming.workspace import cut_lineage, job_dir, ship_package
+from sparkrelay.streaming.workspace import job_dir, ship_package
 
 WORDS = 5
 LIKE = 80
 #: Odd multipliers; each puts hashes into an order of its own.
-ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+SLOTS = 64
 #: Shingles found in more than one of 1000 sampled documents are put last; at most `COMMON` of them travel to tasks.
 SAMPLE, COMMON = 5000, 50_000
-#: Passes that compare every set of a bucket with one other before the remaining pairs are listed.
+#: Members of each bucket that all its sets are compared with before the remaining pairs are listed.
 STARS = 2
+#: Tables of ids up to this many rows (16 bytes each) are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -69,81 +73,128 @@ def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     return shingles[order], levels[order]
 
 
+MARKS = "doc_id long, node long, size long, first array<long>, others array<array<int>>, slots array<int>"
+
+
 def _marks(texts: DataFrame, words: int, like: int, common: np.ndarray, levels: np.ndarray) -> DataFrame:
-    """doc_id, node, size, first per row: the key and size of its set, and its prefix unless the task gave that already."""
+    """Rows of `MARKS`: the key and size of each row's set and, unless the task gave them before, its prefixes and slot counts.
+
+    Prefixes under further orders are kept as 32 bits: they only rule pairs out.
+    """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            nodes, sizes, first = [], [], []
+            rows = []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words)
                 node = set_key(shingles) if len(shingles) else None
-                nodes.append(node)
-                sizes.append(len(shingles))
-                first.append(None if node is None or node in seen else prefix(shingles, ORDERS[0], common, levels, like))
+                if node is None or node in seen:
+                    rows.append((node, len(shingles), None, None, None))
+                    continue
+                first, *others = (prefix(shingles, order, common, levels, like) for order in ORDERS)
+                slots = np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                rows.append((node, len(shingles), first, [o.astype(np.int32) for o in others], slots.astype(np.int32)))
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(node)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                names=["doc_id", "node", "size", "first"])
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int32())), pa.list_(pa.int32())]
+            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "node", "size", "first", "others", "slots"])
 
-    return texts.mapInArrow(mark, "doc_id long, node long, size long, first array<long>")
+    return texts.mapInArrow(mark, MARKS)
 
 
-def _sets(texts: DataFrame, wanted: DataFrame, words: int, like: int, common: np.ndarray, levels: np.ndarray) -> DataFrame:
-    """node, shingles and the prefixes under all further orders, for the sets in `wanted(node, doc_id)`."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, node in zip(batch.column(0), batch.column(1).to_pylist()):
-                shingles = shingle_set(text.as_py(), words)
-                if len(shingles) and set_key(shingles) == node:  # rows that share an id can hold other texts
-                    others = [prefix(shingles, order, common, levels, like) for order in ORDERS[1:]]
-                    rows.append((node, shingles.view(np.int64), others))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[2] for r in rows], pa.list_(pa.list_(pa.int64())))], names=["node", "shingles", "others"])
+def _buckets(marks: DataFrame, like: int) -> DataFrame:
+    """token, node, size for sets that meet another one of a fitting size under the first order."""
+    by_size = Window.partitionBy("token").orderBy("size", "node")
+    fits = (100 * F.col("size") >= like * F.lead("size").over(by_size)) | (100 * F.lag("size").over(by_size) >= like * F.col("size"))
+    return (marks.select("node", "size", F.explode("first").alias("token")).repartition("token").distinct()
+            .withColumn("fits", fits).filter("fits").drop("fits"))
+
+
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
 
-    return (texts.join(wanted, "doc_id").select("text", "node")
-            .mapInArrow(build, "node long, shingles array<long>, others array<array<long>>").dropDuplicates(["node"]))
+def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+    return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, like: int) -> DataFrame:
-    """The pairs (a, b) that share a prefix under every order and are alike enough in full."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+class Folder:
+    """Intermediate tables of one run, as Parquet in the shared folder."""
 
-    meeting = [F.arrays_overlap(F.col("a_others")[i], F.col("b_others")[i]) for i in range(len(ORDERS) - 1)]
-    near = pairs.join(side("a", "others"), "a").join(side("b", "others"), "b")
-    for share in meeting:
-        near = near.filter(share)
-    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    every = F.size("a_shingles") + F.size("b_shingles") - both
-    return (near.select("a", "b").join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
-            .filter(100 * both >= like * every).select("a", "b"))
+    def __init__(self, path: str):
+        self.path, self.tables = path, 0
 
+    def keep(self, table: DataFrame) -> DataFrame:
+        self.tables += 1
+        path = f"{self.path}/{self.tables}"
+        table.write.parquet(path)
+        return table.sparkSession.read.schema(table.schema).parquet(path)
 
-def _links(shared: DataFrame, sets: DataFrame, like: int) -> DataFrame:
+    def keep_small(self, table: DataFrame) -> DataFrame:
+        """As `keep`, and marked for broadcast if the table is short enough."""
+        table = self.keep(table)
+        return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
+class Comparison:
+    """Confirms candidate pairs of sets: by their marks first, then by the texts of those that are left."""
+
+    def __init__(self, texts: DataFrame, marks: DataFrame, nodes: DataFrame, folder: Folder, words: int, like: int):
+        self.texts, self.nodes, self.folder, self.words, self.like = texts, nodes, folder, words, like
+        self.marks = marks.filter("first is not null")  # several rows of a set only repeat its pairs
+
+    def _sets(self, pairs: DataFrame) -> DataFrame:
+        """node, shingles for every set of the pairs."""
+        words = self.words
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(n, shingle_set(t.as_py(), words)) for t, n in zip(batch.column(0), batch.column(1).to_pylist())]
+                found = [(n, s.view(np.int64)) for n, s in found if len(s) and set_key(s) == n]  # an id can stand for other texts too
+                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array(
+                    [s for _, s in found], pa.list_(pa.int64()))], names=["node", "shingles"])
+
+        wanted = self.folder.keep_small(_members(pairs).join(self.nodes, "node"))
+        return self.texts.join(wanted, "doc_id").select("text", "node").mapInArrow(build, "node long, shingles array<long>")
+
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that share a prefix under every order and are alike enough in full."""
+        pairs = self.folder.keep(pairs)
+        marks = self.marks.join(self.folder.keep_small(_members(pairs)), "node")
+        most = F.aggregate(F.zip_with("a_slots", "b_slots", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
+        near = self.folder.keep(
+            pairs.join(_side(marks, "a", "size", "slots"), "a").join(_side(marks, "b", "size", "slots"), "b")
+            .filter((100 + self.like) * most >= self.like * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+        marks = self.marks.join(self.folder.keep_small(_members(near)), "node")
+        near = near.join(_side(marks, "a", "others"), "a").join(_side(marks, "b", "others"), "b")
+        for i in range(len(ORDERS) - 1):
+            near = near.filter(F.arrays_overlap(F.col("a_others")[i], F.col("b_others")[i]))
+        near = self.folder.keep(near.select("a", "b").distinct())
+        sets = self.folder.keep(self._sets(near))
+        both = F.size(F.array_intersect("a_shingles", "b_shingles"))
+        every = F.size("a_shingles") + F.size("b_shingles") - both
+        return (near.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
+                .filter(100 * both >= self.like * every).select("a", "b").distinct())
+
+
+def _links(shared: DataFrame, compare: Comparison) -> DataFrame:
     """Links (a, b) that connect all sets of `shared(token, node, size)` that are alike enough.
 
-    Sets of a bucket are first compared with one of them, so that a large group
+    Sets of a bucket are first compared with a few of them, so that a large group
     of near copies joins up without its pairs. What is left apart is then
     compared in full: every set outside the largest group of its bucket with
     all sets of other groups there.
     """
-    alike = 100 * F.least("size", "other_size") >= like * F.greatest("size", "other_size")
-    links = None
-    for turn in range(STARS):
-        middle = shared.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "size")).alias("m"))
-        pairs = (shared.join(middle.select("token", F.col("m.node").alias("other"), F.col("m.size").alias("other_size")), "token")
-                 .filter((F.col("node") != F.col("other")) & alike)
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-        found = _confirmed(pairs, sets, like)
-        links = cut_lineage(found if links is None else links.unionByName(found))
-    grouped = cut_lineage(shared.join(components(links), "node", "left")
+    alike = 100 * F.least("size", "other_size") >= compare.like * F.greatest("size", "other_size")
+    middles = shared.groupBy("token").agg(F.array(*[F.min(F.struct(
+        F.xxhash64("node", F.lit(star)), F.col("node").alias("other"), F.col("size").alias("other_size"))) for star in range(STARS)]).alias("m"))
+    pairs = (shared.join(middles.select("token", F.explode("m").alias("m")).select("token", "m.other", "m.other_size"), "token")
+             .filter((F.col("node") != F.col("other")) & alike)
+             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    links = compare.folder.keep(compare.confirmed(pairs))
+    grouped = compare.folder.keep(shared.join(components(links), "node", "left")
                           .select("token", "node", "size", F.coalesce("component", "node").alias("component")))
     largest = (grouped.groupBy("token", "component").count().groupBy("token")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
@@ -155,7 +206,7 @@ def _links(shared: DataFrame, sets: DataFrame, like: int) -> DataFrame:
              .filter((F.col("component") != F.col("other_component")) & alike
                      & ((F.col("component") == F.col("largest")) | (F.col("node") < F.col("other"))))
              .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    return links.unionByName(_confirmed(pairs, sets, like))
+    return links.unionByName(compare.confirmed(pairs))
 
 
 def alike_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, like: int = LIKE) -> DataFrame:
@@ -174,18 +225,11 @@ def alike_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     common, levels = _common_shingles(texts, words)
-    folder = job_dir(spark, "shingle-join")
-    _marks(texts, words, like, common, levels).write.parquet(f"{folder}/marks")
-    marks = spark.read.parquet(f"{folder}/marks")
-    token = Window.partitionBy("token")
-    shared = cut_lineage(
-        marks.select("node", "size", F.explode("first").alias("token"))
-        .withColumns({"low": F.min("node").over(token), "high": F.max("node").over(token)})
-        .filter("low != high").select("token", "node", "size").distinct())
+    folder = Folder(job_dir(spark, "shingle-join"))
+    marks = folder.keep(_marks(texts, words, like, common, levels))
     nodes = marks.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = nodes.join(shared.select("node").distinct(), "node")
-    _sets(texts, wanted, words, like, common, levels).write.parquet(f"{folder}/sets")
-    groups = components(_links(shared, spark.read.parquet(f"{folder}/sets"), like)).join(nodes, "node")
+    compare = Comparison(texts, marks, nodes, folder, words, like)
+    groups = components(_links(folder.keep(_buckets(marks, like)), compare)).join(nodes, "node")
     lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = nodes.join(groups.select("node", "component").join(lowest, "component"), "node", "left").select(
         "node", F.coalesce("component_id", "doc_id").alias("component_id"))
