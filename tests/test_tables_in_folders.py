@@ -31,6 +31,7 @@ def test_file_and_folder_stream_the_same_rows(spark, tmp_path):
     customer_outputs.dedup_exact,
     field_streams.dedup_stream_messages,
     customer_load.load_reconciliation,
+    customer_outputs.read_topic,
 ])
 def test_job_reads_a_table_of_several_files(spark, folder, job):
     assert job(spark, folder).count() > 0
