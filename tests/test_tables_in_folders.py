@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrelay.plans import customer_load, customer_outputs, field_streams
+from sparkrelay.plans import customer_load, customer_outputs, dead_letters, field_streams
 from sparkrelay.plans.customers import table
 from sparkrelay.sources.log import read_table_stream
 from sparkrelay.streaming.runner import drain_to_files
@@ -32,6 +32,7 @@ def test_file_and_folder_stream_the_same_rows(spark, tmp_path):
     field_streams.dedup_stream_messages,
     customer_load.load_reconciliation,
     customer_outputs.read_topic,
+    dead_letters.redact_and_store_dlq,
 ])
 def test_job_reads_a_table_of_several_files(spark, folder, job):
     assert job(spark, folder).count() > 0
