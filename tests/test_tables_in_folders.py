@@ -35,6 +35,7 @@ def test_file_and_folder_stream_the_same_rows(spark, tmp_path):
     dead_letters.redact_and_store_dlq,
     field_streams.stream_dead_letters,
     field_streams.stream_to_table,
+    customer_outputs.topic_to_kv_keys,
 ])
 def test_job_reads_a_table_of_several_files(spark, folder, job):
     assert job(spark, folder).count() > 0
