@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrelay.plans import customer_load, customer_outputs, dead_letters, field_streams
+from sparkrelay.plans import customer_load, customer_outputs, dead_letters, field_streams, order_messages
 from sparkrelay.plans.customers import table
 from sparkrelay.sources.log import read_table_stream
 from sparkrelay.streaming.runner import drain_to_files
@@ -36,6 +36,7 @@ def test_file_and_folder_stream_the_same_rows(spark, tmp_path):
     field_streams.stream_dead_letters,
     field_streams.stream_to_table,
     customer_outputs.topic_to_kv_keys,
+    order_messages.topic_to_kv_streams,
 ])
 def test_job_reads_a_table_of_several_files(spark, folder, job):
     assert job(spark, folder).count() > 0
