@@ -37,6 +37,7 @@ def test_file_and_folder_stream_the_same_rows(spark, tmp_path):
     field_streams.stream_to_table,
     customer_outputs.topic_to_kv_keys,
     order_messages.topic_to_kv_streams,
+    customer_outputs.topic_to_kv_lists,
 ])
 def test_job_reads_a_table_of_several_files(spark, folder, job):
     assert job(spark, folder).count() > 0
