@@ -40,6 +40,7 @@ def test_file_and_folder_stream_the_same_rows(spark, tmp_path):
     customer_outputs.topic_to_kv_lists,
     customer_load.topic_to_table,
     customer_load.topic_to_table_by_delivery_key,
+    customer_outputs.topic_to_topic,
 ])
 def test_job_reads_a_table_of_several_files(spark, folder, job):
     assert job(spark, folder).count() > 0
