@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 64
 #: Samples are drawn in groups of this size, so that the generated code of one aggregate stays small enough to be compiled.
-GROUP = 8
+GROUP = 2
 DIGITS = 4
 EXACT_STEPS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
