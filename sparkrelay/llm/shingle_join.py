@@ -3,8 +3,8 @@
 Two sets that share 80 % of their shingles agree on a shingle among the first
 fifth of each, whatever order all shingles are put in. Sets meet by such a
 prefix under one order, must also agree under every other one, and only then are
-compared: first by counts of shingles per slot, which bound what they can share,
-then in full. Shingles that many documents hold come last in all orders.
+compared: first by counts of shingles per slot, few and then many, which bound
+what they can share, then in full. Shingles that many documents hold come last in all orders.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ LIKE = 80
 #: Odd multipliers; each puts hashes into an order of its own.
 ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 SLOTS = 64
-#: Shingles found in more than one of 1000 sampled documents are put last; at most `COMMON` of them travel to tasks.
-SAMPLE, COMMON = 5000, 50_000
+#: Each task samples `SAMPLE` documents. Shingles found in more than `OFTEN` of all are put last; at most `COMMON` of them travel to tasks.
+SAMPLE, OFTEN, COMMON = 500, 5, 50_000
 #: Members of each bucket that all its sets are compared with before the remaining pairs are listed.
 STARS = 2
 #: Tables of ids up to this many rows (16 bytes each) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Shingles of the pairs that one group compares, counted once for each pair.
+BLOCK = 10_000_000
+#: Fine counts take so many times less room than texts.
+COUNTS = 16
 
 
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
@@ -60,20 +64,37 @@ def prefix(shingles: np.ndarray, order: int, common: np.ndarray, levels: np.ndar
 
 def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that stand in many documents of a sample, and how common each is. They shape the orders, not the result."""
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, left = [np.empty(0, np.uint64)], SAMPLE
         for batch in batches:
-            for text in batch.column(1).to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(text, words).view(np.int64))], names=["shingle"])
-
-    rows = (texts.limit(SAMPLE).mapInArrow(sets, "shingle long").groupBy("shingle").count()
-            .filter(F.col("count") > max(2, SAMPLE // 1000)).orderBy(F.desc("count"), "shingle").limit(COMMON).collect())
+            chosen = batch.slice(0, left)
+            left -= len(chosen)
+            sets += [shingle_set(text, words) for text in chosen.column(1).to_pylist()]
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(shingles[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], names=["shingle", "n"])
+
+    rows = (texts.mapInArrow(repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+            .filter(F.col("n") > OFTEN).orderBy(F.desc("n"), "shingle").limit(COMMON).collect())
     shingles = np.array([r.shingle for r in rows], np.int64).view(np.uint64)
-    levels = np.array([r["count"].bit_length() for r in rows], np.uint64)
+    levels = np.array([r.n.bit_length() for r in rows], np.uint64)
     order = np.argsort(shingles)
     return shingles[order], levels[order]
 
 
-MARKS = "doc_id long, node long, size long, first array<long>, others array<array<int>>, slots array<int>"
+MARKS = "doc_id long, node long, size long, first array<long>, others array<array<int>>, slots array<int>, fine binary"
+
+
+def fine_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of so many slots that one holds two to four; a power of two, so that counts can be folded."""
+    slots = max(SLOTS, 1 << (len(shingles) // 4).bit_length())
+    return np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots).clip(max=255).astype(np.uint8).tobytes()
+
+
+def most_shared(a: bytes, b: bytes) -> int:
+    """The most shingles that two sets with these fine counts can share."""
+    slots = min(len(a), len(b))
+    a, b = (np.frombuffer(c, np.uint8).reshape(-1, slots).sum(axis=0) for c in (a, b))
+    return int(np.minimum(a, b).sum())
 
 
 def _marks(texts: DataFrame, words: int, like: int, common: np.ndarray, levels: np.ndarray) -> DataFrame:
@@ -89,17 +110,19 @@ def _marks(texts: DataFrame, words: int, like: int, common: np.ndarray, levels:
                 shingles = shingle_set(text.as_py(), words)
                 node = set_key(shingles) if len(shingles) else None
                 if node is None or node in seen:
-                    rows.append((node, len(shingles), None, None, None))
+                    rows.append((node, len(shingles), None, None, None, None))
                     continue
                 first, *others = (prefix(shingles, order, common, levels, like) for order in ORDERS)
                 slots = np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-                rows.append((node, len(shingles), first, [o.astype(np.int32) for o in others], slots.astype(np.int32)))
+                rows.append((node, len(shingles), first, [o.astype(np.int32) for o in others], slots.astype(np.int32),
+                             fine_counts(shingles)))
                 if len(seen) > 1_000_000:
                     seen.clear()
                 seen.add(node)
-            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int32())), pa.list_(pa.int32())]
+            types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.list_(pa.int32())), pa.list_(pa.int32()), pa.binary()]
             columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "node", "size", "first", "others", "slots"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
+                                             names=["doc_id", "node", "size", "first", "others", "slots", "fine"])
 
     return texts.mapInArrow(mark, MARKS)
 
@@ -116,6 +139,10 @@ def _members(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    return pairs.select("block", F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def _side(table: DataFrame, name: str, *columns: str) -> DataFrame:
     return table.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
@@ -145,38 +172,64 @@ class Comparison:
         self.texts, self.nodes, self.folder, self.words, self.like = texts, nodes, folder, words, like
         self.marks = marks.filter("first is not null")  # several rows of a set only repeat its pairs
 
-    def _sets(self, pairs: DataFrame) -> DataFrame:
-        """node, shingles for every set of the pairs."""
-        words = self.words
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [(n, shingle_set(t.as_py(), words)) for t, n in zip(batch.column(0), batch.column(1).to_pylist())]
-                found = [(n, s.view(np.int64)) for n, s in found if len(s) and set_key(s) == n]  # an id can stand for other texts too
-                yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array(
-                    [s for _, s in found], pa.list_(pa.int64()))], names=["node", "shingles"])
-
-        wanted = self.folder.keep_small(_members(pairs).join(self.nodes, "node"))
-        return self.texts.join(wanted, "doc_id").select("text", "node").mapInArrow(build, "node long, shingles array<long>")
+    def _split(self, pairs: DataFrame, most: int) -> DataFrame:
+        """`pairs(a, b, size, block)` with blocks of more than `most` shingles dealt over smaller ones."""
+        parts = pairs.groupBy("block").agg(F.ceil(F.sum("size") / most).alias("parts"))
+        return self.folder.keep(pairs.join(parts, "block").select(
+            "a", "b", "size", F.xxhash64("block", F.pmod(F.xxhash64("a", "b"), "parts")).alias("block")))
+
+    def _within_reach(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b, size, block) that can be alike enough by their fine counts."""
+        like = self.like
+
+        def compare(pairs: pa.Table, counts: pa.Table) -> pa.Table:
+            fine = dict(zip(counts.column("node").to_pylist(), counts.column("fine").to_pylist()))
+            columns = [pairs.column(c).to_pylist() for c in ("a", "b", "size")]
+            return pairs.filter(pa.array([(100 + like) * most_shared(fine[a], fine[b]) >= like * size for a, b, size in zip(*columns)], pa.bool_()))
+
+        counts = self.marks.select("node", "fine").join(self.folder.keep_small(_in_blocks(pairs)), "node")
+        return pairs.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(compare, pairs.schema)
+
+    def _compared(self, pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) of `pairs(a, b, block)` whose sets are alike enough in full. A text travels once for each block."""
+        words, like, none = self.words, self.like, np.empty(0, np.uint64)
+
+        def compare(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+            sets = {}
+            for node, text in zip(texts.column("node").to_pylist(), texts.column("text")):
+                if node not in sets:
+                    shingles = shingle_set(text.as_py(), words)
+                    if len(shingles) and set_key(shingles) == node:  # an id can stand for other texts too
+                        sets[node] = shingles
+            found = []
+            for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+                a, b = sets.get(a, none), sets.get(b, none)  # rows without an id are not looked up
+                both = len(np.intersect1d(a, b, assume_unique=True))
+                found.append(both > 0 and 100 * both >= like * (len(a) + len(b) - both))
+            return pairs.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+
+        wanted = self.folder.keep_small(_in_blocks(pairs).join(self.nodes, "node"))
+        texts = self.texts.join(wanted, "doc_id").select("block", "node", "text")
+        return pairs.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(compare, "a long, b long")
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that share a prefix under every order and are alike enough in full."""
         pairs = self.folder.keep(pairs)
         marks = self.marks.join(self.folder.keep_small(_members(pairs)), "node")
         most = F.aggregate(F.zip_with("a_slots", "b_slots", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-        near = self.folder.keep(
+        size = F.col("a_size") + F.col("b_size")
+        near = (
             pairs.join(_side(marks, "a", "size", "slots"), "a").join(_side(marks, "b", "size", "slots"), "b")
-            .filter((100 + self.like) * most >= self.like * (F.col("a_size") + F.col("b_size"))).select("a", "b"))
+            .filter((100 + self.like) * most >= self.like * size).select("a", "b", size.alias("size")).distinct())
+        near = self.folder.keep(near)
+        groups = components(near).select(F.col("node").alias("a"), F.col("component").alias("block"))
+        near = self._within_reach(self._split(self.folder.keep(near.join(groups, "a")), COUNTS * BLOCK))
+        near = self._split(self.folder.keep(near), BLOCK)
         marks = self.marks.join(self.folder.keep_small(_members(near)), "node")
         near = near.join(_side(marks, "a", "others"), "a").join(_side(marks, "b", "others"), "b")
         for i in range(len(ORDERS) - 1):
             near = near.filter(F.arrays_overlap(F.col("a_others")[i], F.col("b_others")[i]))
-        near = self.folder.keep(near.select("a", "b").distinct())
-        sets = self.folder.keep(self._sets(near))
-        both = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        every = F.size("a_shingles") + F.size("b_shingles") - both
-        return (near.join(_side(sets, "a", "shingles"), "a").join(_side(sets, "b", "shingles"), "b")
-                .filter(100 * both >= self.like * every).select("a", "b").distinct())
+        return self._compared(self.folder.keep(near.select("a", "b", "block").distinct()))
 
 
 def _links(shared: DataFrame, compare: Comparison) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrelay.llm import shingle_join
 
@@ -63,6 +64,22 @@ def test_repeated_and_missing_ids(spark):
     assert shingle_join.alike_groups(table.limit(0)).count() == 0
 
 
+def test_a_set_travels_once_for_all_its_pairs(spark, tmp_path):
+    long = " ".join(map(str, range(60)))
+    texts = spark.createDataFrame([(i or None, f"{long} made up {i}") for i in range(30)], "doc_id long, text string")
+    marks = shingle_join._marks(texts.coalesce(1), 5, 80, np.empty(0, np.uint64), np.empty(0, np.uint64))
+    nodes = marks.select("node", "doc_id").localCheckpoint()
+    middle, unnamed = nodes.filter("doc_id = 1").first().node, nodes.filter("doc_id is null").first().node
+    pairs = nodes.filter(F.col("node") != middle).select(F.lit(middle).alias("a"), F.col("node").alias("b"), F.lit(120).alias("size"),
+                                                             F.lit(1).alias("block"))
+    for name, most, blocks in (("one", 10_000, 1), ("many", 1000, 4)):
+        compare = shingle_join.Comparison(texts, marks, nodes, shingle_join.Folder(f"{tmp_path}/{name}"), 5, 80)
+        placed = compare._split(pairs, most)
+        assert placed.select("block").distinct().count() == blocks
+        assert compare._within_reach(placed).count() == 29
+        assert {r.b for r in compare._compared(placed).collect()} == {r.node for r in nodes.collect()} - {middle, unnamed}
+
+
 def test_alike_sets_share_a_prefix_under_every_order():
     rng = np.random.default_rng(2)
     none = np.empty(0, np.uint64)
@@ -71,3 +88,13 @@ def test_alike_sets_share_a_prefix_under_every_order():
         b = a[: -(-80 * size // 100)]
         for order in shingle_join.ORDERS:
             assert np.intersect1d(shingle_join.prefix(a, order, none, none), shingle_join.prefix(b, order, none, none)).size
+
+
+def test_fine_counts_bound_what_sets_share():
+    rng = np.random.default_rng(5)
+    a, b = (rng.integers(0, 2**63, n, dtype=np.uint64) for n in (4500, 4500))
+    for shared in (0, 2500, 4300):
+        other = np.concatenate([a[:shared], b[shared:]])
+        most = shingle_join.most_shared(shingle_join.fine_counts(a), shingle_join.fine_counts(other))
+        assert shared <= most <= len(other)
+        assert (180 * most >= 80 * (len(a) + len(other))) == (shared == 4300)  # long sets that share half are told apart
