@@ -72,8 +72,9 @@ def load_order_streams(spark: SparkSession, log_path: str, registry: Registry, d
         dlq.append(to_dlq_records(batch, "orders-to-kv", "deserialize", f"kafka:{ORDERS}"))
 
     drain(orders().filter(~F.col("ok")), store, f"{checkpoint}/poison")
-    order = ["timestamp", "partition", "offset"]
-    keep_newest(orders().filter(F.col("ok") & F.col("key").isNotNull()), "key", order, ["order_id", "amount", "currency"],
+    order = ["micros", "partition", "offset"]
+    valid = orders().filter(F.col("ok") & F.col("key").isNotNull()).withColumn("micros", F.unix_micros("timestamp"))
+    keep_newest(valid, "key", order, ["order_id", "amount", "currency"],
                 size, f"{checkpoint}/entries")
     newest = Window.partitionBy("key").orderBy(*[F.desc(c) for c in order])
     return read_entries(spark, f"{checkpoint}/entries").select(

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from .runner import state_on_disk
 from .workspace import ship_package
@@ -15,37 +16,30 @@ from .workspace import ship_package
 ENTRIES = "entries"
 
 
-def newest_entries(place: StructType, fields: StructType, size: int) -> StatefulProcessor:
-    """The state of `keep_newest`.
+def newest_entries(entry: StructType, places: int, size: int) -> StatefulProcessor:
+    """The state of `keep_newest`; the first `places` columns of an entry are its place in the order.
 
     Spark also starts the processor in a worker that gets no shipped packages,
     so its class is defined here and travels with the query.
     """
 
     class NewestEntries(StatefulProcessor):
-        """Keeps the `size` newest entries of each key as a map from their place in the order to their fields.
+        """Keeps the `size` newest entries of each key in one value, which is read and written once a batch.
 
         An entry that arrives again takes its own place, and one that was trimmed is
         older than all that stayed, so redeliveries and replayed batches change nothing.
         """
 
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.entries = handle.getMapState(ENTRIES, place, fields)
-
-        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            kept = {tuple(at): None for at in self.entries.keys()}
-            stored = set(kept)
-            for batch in rows:
-                places = batch[place.names].itertuples(index=False, name=None)
-                values = batch[fields.names].astype(object).where(batch[fields.names].notna(), None)
-                kept.update(zip(places, values.itertuples(index=False, name=None)))
-                kept = {at: kept[at] for at in sorted(kept)[-size:]}
-            for at in stored - kept.keys():
-                self.entries.removeKey(at)
-            for at, entry in kept.items():
-                if entry is not None:
-                    self.entries.updateValue(at, entry)
-            yield pd.DataFrame({"key": [key[0]], "length": [len(kept)]})
+            self.entries = handle.getValueState(ENTRIES, StructType([StructField(ENTRIES, ArrayType(entry))]))
+
+        def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+            stored = self.entries.get()
+            found = {tuple(e[:places]): tuple(e) for e in (stored[0] if stored else ())}
+            found.update((tuple(r[1:places + 1]), tuple(r[1:])) for r in rows)
+            kept = sorted(found, key=lambda at: [(v is not None, v) for v in at])[-size:]
+            self.entries.update(([found[at] for at in kept],))
+            yield Row(key=key[0], length=len(kept))
 
         def close(self) -> None:
             pass
@@ -58,7 +52,8 @@ def keep_newest(stream: DataFrame, key: str, place: Sequence[str], fields: Seque
 
     The entries live in the query's state store under `checkpoint`; a later run
     with the same checkpoint goes on from there. Each task first trims the rows
-    it read, so a key that holds much of a batch sends few of them.
+    it read, so a key that holds much of a batch sends few of them. Places are
+    numbers or text; a missing one comes before all others.
     """
     spark = stream.sparkSession
     ship_package(spark)
@@ -66,11 +61,11 @@ def keep_newest(stream: DataFrame, key: str, place: Sequence[str], fields: Seque
 
     def trim(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.drop_duplicates([key, *place]).sort_values(list(place)).groupby(key, sort=False).tail(size)
+            yield batch.drop_duplicates([key, *place]).sort_values(list(place), na_position="first").groupby(key, sort=False).tail(size)
 
-    processor = newest_entries(rows.select(*place).schema, rows.select(*fields).schema, size)
+    processor = newest_entries(rows.drop(key).schema, len(place), size)
     lengths = (rows.mapInPandas(trim, rows.schema).groupBy(key)
-               .transformWithStateInPandas(processor, "key string, length long", "Update", "None"))
+               .transformWithState(processor, "key string, length long", "Update", "None"))
     with state_on_disk(spark):
         query = (lengths.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
@@ -80,4 +75,4 @@ def keep_newest(stream: DataFrame, key: str, place: Sequence[str], fields: Seque
 def read_entries(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The entries in the state store: key, the columns of their place, and their fields."""
     state = spark.read.format("statestore").option("stateVarName", ENTRIES).load(checkpoint)
-    return state.select("key.*", "user_map_key.*", "user_map_value.*")
+    return state.select("key.*", F.explode(f"value.{ENTRIES}").alias("entry")).select("*", "entry.*").drop("entry")

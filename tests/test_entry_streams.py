@@ -3,11 +3,14 @@
 import datetime as dt
 import struct
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from sparkrelay.plans import order_messages
 from sparkrelay.sources.log import LOG_SCHEMA
 from sparkrelay.sources.registry import Registry
+from sparkrelay.streaming.entry_streams import newest_entries
 
 SCHEMA = """{"type": "record", "name": "Order", "fields": [{"name": "order_id", "type": "string"}, {"name": "amount", "type": "int"},
              {"name": "currency", "type": ["null", "string"], "default": null}]}"""
@@ -46,3 +49,28 @@ def test_order_streams_continue_after_a_restart(spark, tmp_path):
     assert run() == {"hot": ["o60", "o39", "o38", "o37", "o36"], "rare": ["o50", "o49"]}
     dead = spark.read.parquet(f"{tmp_path}/dlq").select("checkpoint_offset", F.col("stage")).collect()
     assert [tuple(r) for r in dead] == [(52, "deserialize")]
+
+
+def test_state_of_a_key_is_read_and_written_once_a_batch():
+    calls, stored = [], []
+
+    class Value:
+        def get(self):
+            calls.append("get")
+            return stored[-1] if stored else None
+
+        def update(self, value):
+            calls.append("update")
+            stored.append(value)
+
+    class Handle:
+        def getValueState(self, name, schema):
+            return Value()
+
+    processor = newest_entries(StructType().add("at", LongType()).add("text", StringType()), 1, 3)
+    processor.init(Handle())
+    for batch in ([4, 1, None, 3], [2, 5, 4]):
+        lengths = list(processor.handleInputRows(("k",), iter([Row(key="k", at=at, text=f"made up {at}") for at in batch]), None))
+        assert lengths == [Row(key="k", length=3)]
+    assert calls == ["get", "update"] * 2
+    assert stored[-1] == ([(3, "made up 3"), (4, "made up 4"), (5, "made up 5")],)
