@@ -66,9 +66,12 @@ class EvolvingTable:
     def append(self, rows: DataFrame, text_col: str, rejected: DeadLetterTable) -> None:
         """Append JSON objects; rows with a value that its column can't take go to `rejected` with the failing fields."""
         fields = [Field(name, READ_AS[t], "NULLABLE" if nullable else "REQUIRED") for name, t, nullable in self.columns()]
-        typed = typed_rows(rows.select(F.col(text_col).alias(BODY)), BODY, fields)
-        rejected.append(typed.filter(~F.col("ok")).select(F.sha2(BODY, 256).alias("record_key"), F.col(BODY).alias("body"), "error_fields"))
-        typed.filter("ok").select(*[_quoted(f.name) for f in fields]).write.insertInto(self.name)
+        typed = typed_rows(rows.select(F.col(text_col).alias(BODY)), BODY, fields).persist()  # typing costs most, and three jobs read its rows
+        try:
+            rejected.append(typed.filter(~F.col("ok")).select(F.sha2(BODY, 256).alias("record_key"), F.col(BODY).alias("body"), "error_fields"))
+            typed.filter("ok").select(*[_quoted(f.name) for f in fields]).write.insertInto(self.name)
+        finally:
+            typed.unpersist()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

@@ -50,3 +50,20 @@ def test_customer_columns(spark, sf):
             want[name] = (found.pop() if len(found) == 1 else "json" if found else "string",
                           i > 0 or any(d.get(name) is None for d in days[day]))
     assert {r.column_name: (r.data_type, r.nullable) for r in customer_messages.evolve_table(spark, sf).collect()} == want
+
+
+def test_rows_are_typed_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(json.dumps({"id": i if i else "x"}),) for i in range(10)], "body_text string")
+    table = EvolvingTable(spark, f"t_{uuid.uuid4().hex}", str(tmp_path / "t"), ["id"])
+    rejected = DeadLetterTable(spark, str(tmp_path / "rejected"), "record_key")
+    with exact_names(spark):
+        table.widen([("id", "bigint", True)])
+        table.append(rows.mapInArrow(count, rows.schema), "body_text", rejected)
+        assert (table.read().count(), rejected.read().count(), read.value) == (9, 1, 10)
